@@ -67,19 +67,26 @@ def build_postings(store: DataFrame, fields: list[str] | None = None) -> DataFra
         "field", F.col("t.term").alias("term"), "arxiv_id", F.col("t.tf").alias("tf"), "dl")
 
 
-def field_statistics(store: DataFrame, fields: list[str] | None = None) -> DataFrame:
-    """Per field: papers with at least one term, and their mean field length.
-
-    Computed from the same per-row field lengths as the postings, without
-    reading the postings back.
-    """
+def field_lengths(store: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per field: papers with at least one term and the sum of their field
+    lengths (additive, so it can be updated with deltas)."""
     flds = fields or schemas.SEARCH_FIELDS
     dls = F.array(*[F.struct(F.lit(f).alias("field"),
                              F.coalesce(F.size(_field_values(f)), F.lit(0)).alias("dl"))
                     for f in flds])
     rows = store.select(F.inline(dls)).filter(F.col("dl") > 0)
     return rows.groupBy("field").agg(F.count(F.lit(1)).cast("long").alias("n_docs"),
-                                     F.avg("dl").cast("double").alias("avgdl"))
+                                     F.sum("dl").cast("long").alias("sum_dl"))
+
+
+def field_statistics(store: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Per field: papers with at least one term, and their mean field length.
+
+    Computed from the same per-row field lengths as the postings, without
+    reading the postings back.
+    """
+    acc = field_lengths(store, fields)
+    return acc.select("field", "n_docs", (F.col("sum_dl") / F.col("n_docs")).cast("double").alias("avgdl"))
 
 
 def write_postings(postings: DataFrame, path: str, partitions: int | None = None) -> None:
