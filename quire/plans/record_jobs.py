@@ -209,3 +209,129 @@ def quality_score_job(spark, data_dir):
 
 def quality_report_job(spark, data_dir):
     return quality.quality_report(_enriched_table(spark, data_dir), schemas.ENRICHED_COLUMNS)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+#: Unicode white space, as a regular-expression class.
+_WS = r"[\t-\r\x{85}\p{Z}]"
+
+#: Records whose raw category string contains 'cs'.
+FILTER_CATEGORY_SQL = r"""
+SELECT src_order, id, categories FROM paper_records WHERE contains(categories, 'cs')
+"""
+
+#: Records whose raw title and abstract mention 'learning', any case.
+FILTER_KEYWORD_SQL = r"""
+SELECT src_order, id FROM paper_records
+WHERE title IS NOT NULL AND abstract IS NOT NULL
+  AND contains(lower(title || ' ' || abstract), 'learning')
+"""
+
+#: Records whose first version's creation text contains 2023, or none.
+FILTER_YEAR_SQL = r"""
+SELECT src_order, id FROM paper_records
+WHERE coalesce(len(versions), 0) = 0 OR coalesce(contains(versions[1].created, '2023'), false)
+"""
+
+#: The first 1,000 usable records in file order.
+FIRST_N_SQL = r"""
+SELECT src_order, id FROM paper_records
+WHERE title IS NOT NULL AND abstract IS NOT NULL AND categories IS NOT NULL
+ORDER BY src_order LIMIT 1000
+"""
+
+#: Version counts, at least one.
+VERSION_COUNT_SQL = r"""
+SELECT src_order, CAST(greatest(coalesce(len(versions), 0), 1) AS INTEGER) AS version_count
+FROM paper_records
+"""
+
+#: Creation text of the first and last version by position.
+VERSION_DATES_SQL = r"""
+SELECT src_order,
+       CASE WHEN len(versions) > 0 THEN versions[1].created END AS first_version_date,
+       CASE WHEN len(versions) > 0 THEN versions[len(versions)].created END AS last_version_date
+FROM paper_records
+"""
+
+#: Journal reference with '' as missing.
+JOURNAL_REF_SQL = r"""
+SELECT src_order, nullif(journal_ref, '') AS journal_ref FROM paper_records
+"""
+
+#: Constant placeholder columns.
+PLACEHOLDER_COLUMNS_SQL = r"""
+SELECT src_order, CAST(NULL AS TIMESTAMP) AS publication_date, 'preprint' AS publication_type,
+       CAST(0 AS INTEGER) AS citation_count
+FROM paper_records
+"""
+
+#: Category tags split at white space.
+SPLIT_CATEGORIES_SQL = rf"""
+SELECT src_order, regexp_extract_all(categories, '[^\t-\r\x{{85}}\p{{Z}}]+') AS categories
+FROM paper_records
+"""
+
+#: First tag or ''.
+PRIMARY_CATEGORY_SQL = rf"""
+SELECT src_order,
+       CASE WHEN categories IS NOT NULL
+            THEN coalesce(regexp_extract_all(categories, '[^\t-\r\x{{85}}\p{{Z}}]+')[1], '') END
+       AS primary_category
+FROM paper_records
+"""
+
+#: Title and abstract with line feeds as spaces, stripped.
+CLEAN_TEXT_SQL = rf"""
+SELECT src_order,
+       regexp_replace(replace(title, chr(10), ' '), '^{_WS}+|{_WS}+$', '', 'g') AS title,
+       regexp_replace(replace(abstract, chr(10), ' '), '^{_WS}+|{_WS}+$', '', 'g') AS abstract
+FROM paper_records
+"""
+
+#: Lengths of the cleaned, cut title and abstract.
+TEXT_LENGTHS_SQL = rf"""
+SELECT src_order,
+       CAST(length(substr(regexp_replace(replace(title, chr(10), ' '), '^{_WS}+|{_WS}+$', '', 'g'), 1, 500))
+            AS INTEGER) AS title_length,
+       CAST(length(substr(regexp_replace(replace(abstract, chr(10), ' '), '^{_WS}+|{_WS}+$', '', 'g'), 1, 2000))
+            AS INTEGER) AS abstract_length
+FROM paper_records
+"""
+
+#: Share of enriched (valid) records with an abstract over 50 characters.
+QUALITY_VALIDITY_SQL = rf"""
+SELECT avg(CASE WHEN length(substr(regexp_replace(replace(abstract, chr(10), ' '),
+                                                  '^{_WS}+|{_WS}+$', '', 'g'), 1, 2000)) > 50
+                THEN 1.0 ELSE 0.0 END) AS validity
+FROM paper_records
+WHERE title IS NOT NULL AND abstract IS NOT NULL AND categories IS NOT NULL
+  AND authors IS NOT NULL AND authors_parsed IS NOT NULL
+  AND NOT list_contains(list_transform(authors_parsed, lambda a: a IS NULL), true)
+"""
+
+#: Distinct ids over rows of the enriched (valid) records.
+QUALITY_UNIQUENESS_SQL = r"""
+SELECT CAST(count(DISTINCT coalesce(id, chr(0))) AS DOUBLE) / count(*) AS uniqueness
+FROM paper_records
+WHERE title IS NOT NULL AND abstract IS NOT NULL AND categories IS NOT NULL
+  AND authors IS NOT NULL AND authors_parsed IS NOT NULL
+  AND NOT list_contains(list_transform(authors_parsed, lambda a: a IS NULL), true)
+"""
+
+#: Non-null share of the 29 enriched cells; the columns that can be null are
+#: versions, the two version dates, journal_ref, doi, comments and the
+#: always-null publication date.
+QUALITY_COMPLETENESS_SQL = r"""
+SELECT 1 - CAST(sum(
+         (versions IS NULL)::INT
+       + (CASE WHEN coalesce(len(versions), 0) > 0 THEN versions[1].created END IS NULL)::INT
+       + (CASE WHEN coalesce(len(versions), 0) > 0 THEN versions[len(versions)].created END IS NULL)::INT
+       + (nullif(journal_ref, '') IS NULL)::INT + (doi IS NULL)::INT + (comments IS NULL)::INT + 1
+       ) AS DOUBLE) / (count(*) * 29) AS completeness
+FROM paper_records
+WHERE title IS NOT NULL AND abstract IS NOT NULL AND categories IS NOT NULL
+  AND authors IS NOT NULL AND authors_parsed IS NOT NULL
+  AND NOT list_contains(list_transform(authors_parsed, lambda a: a IS NULL), true)
+"""

@@ -190,3 +190,74 @@ def search_all_fields_job(spark, data_dir, q: str = "cs.LG", size: int = 10):
 def batch_search_job(spark, data_dir):
     postings, stats = read_search_tables(spark, data_dir)
     return search.batch_search(postings, stats, tables.read_search_requests(spark, data_dir))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+#: The store as a CTE: valid records (usable and accepted by enrichment),
+#: the last record per id, with split tags and authors.
+_STORE_CTE = r"""
+WITH valid AS (
+  SELECT *,
+         regexp_extract_all(categories, '[^\t-\r\x{85}\p{Z}]+') AS cats,
+         CASE WHEN ltrim(authors) LIKE '[%' AND json_valid(authors) AND json_type(authors) = 'ARRAY'
+              THEN from_json(authors, '["VARCHAR"]')
+              ELSE list_filter(list_transform(string_split(replace(authors, ' and ', ', '), ','),
+                     lambda x: regexp_replace(x, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')),
+                   lambda x: x <> '') END AS names
+  FROM paper_records
+  WHERE title IS NOT NULL AND abstract IS NOT NULL AND categories IS NOT NULL
+    AND authors IS NOT NULL AND authors_parsed IS NOT NULL
+    AND NOT list_contains(list_transform(authors_parsed, lambda a: a IS NULL), true)
+), store AS (
+  SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY id ORDER BY src_order DESC) = 1
+)
+"""
+
+#: Number of stored papers.
+INDEXED_COUNT_SQL = _STORE_CTE + "SELECT count(*) AS total_papers FROM store"
+
+#: The five largest primary categories of the store.
+TOP_PRIMARY_CATEGORIES_SQL = _STORE_CTE + r"""
+, counts AS (SELECT coalesce(cats[1], '') AS key, count(*) AS doc_count FROM store GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY doc_count DESC, key) AS INTEGER) AS rank, key, doc_count
+FROM counts ORDER BY doc_count DESC, key LIMIT 5
+"""
+
+#: Stored papers per number of versions.
+REVISION_FREQUENCY_SQL = _STORE_CTE + r"""
+SELECT CAST(greatest(coalesce(len(versions), 0), 1) AS INTEGER) AS version_count,
+       count(*) AS paper_count
+FROM store GROUP BY 1
+"""
+
+#: Stored papers per author name.
+TOP_AUTHORS_SQL = _STORE_CTE + r"""
+SELECT author, count(*) AS paper_count
+FROM (SELECT unnest(list_distinct(names)) AS author FROM store) GROUP BY author
+"""
+
+#: Shared stored papers per pair of names, papers of at most 50 names.
+COAUTHOR_PAIRS_SQL = _STORE_CTE + r"""
+, papers AS (SELECT id, list_distinct(names) AS n FROM store WHERE len(list_distinct(names)) <= 50),
+pairs AS (
+  SELECT a.id, a.name AS author_a, b.name AS author_b
+  FROM (SELECT id, unnest(n) AS name FROM papers) a
+  JOIN (SELECT id, unnest(n) AS name FROM papers) b ON a.id IS NOT DISTINCT FROM b.id AND a.name < b.name
+)
+SELECT author_a, author_b, count(*) AS paper_count FROM pairs GROUP BY author_a, author_b
+"""
+
+#: The twenty institutions named on the most stored papers.
+TOP_INSTITUTIONS_SQL = _STORE_CTE + r"""
+, named AS (
+  SELECT DISTINCT src_order, regexp_replace(e[3], '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS institution
+  FROM (SELECT src_order, unnest(authors_parsed) AS e FROM store)
+  WHERE len(e) >= 3 AND e[3] IS NOT NULL
+), counts AS (
+  SELECT institution, count(*) AS paper_count FROM named WHERE institution <> '' GROUP BY institution
+)
+SELECT CAST(row_number() OVER (ORDER BY paper_count DESC, institution) AS INTEGER) AS rank,
+       institution, paper_count
+FROM counts ORDER BY paper_count DESC, institution LIMIT 20
+"""
