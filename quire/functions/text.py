@@ -57,8 +57,10 @@ def keyword_tokens(title, abstract, stop_words=None) -> Column:
     """Candidate keyword tokens: ``title title abstract``, lower-cased, split
     into words, tokens of at least two code points that are not stop words."""
     stop = F.array(*[F.lit(w) for w in (stop_words or STOP_WORDS)])
-    text = F.concat_ws(" ", _col(title), _col(title), _col(abstract))
-    return F.filter(words(text), lambda w: (F.length(w) >= 2) & ~F.array_contains(stop, w))
+    # Words never span the joining spaces, so the title is split once.
+    joined = let(F.coalesce(words(title), F.array().cast("array<string>")),
+                 lambda t: F.concat(t, t, F.coalesce(words(abstract), F.array().cast("array<string>"))))
+    return F.filter(joined, lambda w: (F.length(w) >= 2) & ~F.array_contains(stop, w))
 
 
 def let(value: Column, body) -> Column:
@@ -91,10 +93,10 @@ def top_terms(tokens, k: int) -> Column:
                     F.get(s, b)["i"].alias("first"),
                     F.get(s, b)["w"].alias("w")))
 
-        ranked = F.array_sort(let(starts, runs))
+        ranked = F.sort_array(let(starts, runs))
         return F.transform(F.slice(ranked, 1, k), lambda x: x["w"])
 
-    return F.when(_col(tokens).isNotNull(), let(F.array_sort(pairs), from_sorted))
+    return F.when(_col(tokens).isNotNull(), let(F.sort_array(pairs), from_sorted))
 
 
 def term_counts(tokens) -> Column:
@@ -111,7 +113,7 @@ def term_counts(tokens) -> Column:
             (F.coalesce(F.get(st, r + 1), n) - b).cast("long").alias("tf"))))
 
     t = _col(tokens)
-    return F.when(t.isNotNull(), let(F.array_sort(F.filter(t, lambda x: x.isNotNull())), from_sorted))
+    return F.when(t.isNotNull(), let(F.sort_array(F.filter(t, lambda x: x.isNotNull())), from_sorted))
 
 
 def split_authors(c) -> Column:

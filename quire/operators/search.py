@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions import text
-from quire.operators.sizing import broadcast_if_small
 
 K1 = 1.2
 B = 0.75
@@ -135,14 +134,44 @@ def exact_query_terms(queries: DataFrame, q_col: str = "query") -> DataFrame:
     return terms.select("qkey", F.explode(fields).alias("field"), "term", "qtf")
 
 
+#: Most distinct query terms pushed into the postings scan as a filter.
+PUSHDOWN_TERMS = 100_000
+
+
+def term_filter(qterms: DataFrame, limit: int = PUSHDOWN_TERMS):
+    """A scan filter on (field, term) for a bounded set of query terms, or
+    None when there are more than ``limit`` distinct terms.
+
+    The terms are read back to the driver only after the bounded count; the
+    filter prunes the ``field`` partitions and skips row groups of the
+    term-sorted postings files by their min/max statistics.
+    """
+    wanted = qterms.select("field", "term").distinct()
+    rows = wanted.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    if not rows:
+        return F.lit(False)
+    fields = sorted({r.field for r in rows})
+    terms = sorted({r.term for r in rows})
+    return F.col("field").isin(*fields) & F.col("term").isin(*terms)
+
+
 def _contributions(postings: DataFrame, stats: DataFrame, qterms: DataFrame) -> DataFrame:
     """Score parts (qkey, arxiv_id, field, part) of every matching posting."""
-    wanted = broadcast_if_small(qterms.select("field", "term").distinct(), BROADCAST_ROWS)
-    hits = postings.join(wanted, ["field", "term"])
+    pushed = term_filter(qterms)
+    if pushed is not None:
+        # Bounded query side: filter the scan and broadcast the small tables.
+        hits = postings.filter(pushed)
+        small = F.broadcast
+    else:
+        wanted = qterms.select("field", "term").distinct()
+        hits = postings.join(wanted, ["field", "term"], "left_semi")
+        small = (lambda df: df)
     dfs = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (hits.join(broadcast_if_small(dfs, BROADCAST_ROWS), ["field", "term"])
+    scored = (hits.join(small(dfs), ["field", "term"])
               .join(F.broadcast(stats), "field"))
-    joined = scored.join(broadcast_if_small(qterms, BROADCAST_ROWS), ["field", "term"])
+    joined = scored.join(small(qterms), ["field", "term"])
     n, df = F.col("n_docs"), F.col("df")
     idf = F.log(1 + (n - df + 0.5) / (df + 0.5))
     tf = F.col("tf").cast("double")
@@ -167,7 +196,8 @@ def score_papers(postings: DataFrame, stats: DataFrame, qterms: DataFrame) -> Da
                        F.col("b.field").alias("best_field"))
 
 
-def top_k_per_query(scores: DataFrame, k_per_query: DataFrame, salt_buckets: int = 64) -> DataFrame:
+def top_k_per_query(scores: DataFrame, k_per_query: DataFrame, salt_buckets: int = 64,
+                    broadcast_ks: bool = True) -> DataFrame:
     """The best ``k`` papers per qkey, ranked by score (rounded) descending,
     then arxiv_id ascending.
 
@@ -175,7 +205,7 @@ def top_k_per_query(scores: DataFrame, k_per_query: DataFrame, salt_buckets: int
     then within qkey. A query matching most papers is spread over the
     buckets, and the second pass sees at most ``salt_buckets * k`` rows.
     """
-    ks = broadcast_if_small(k_per_query, BROADCAST_ROWS)
+    ks = F.broadcast(k_per_query) if broadcast_ks else k_per_query
     ranked_key = [F.desc(F.round("score", RANK_DECIMALS)), F.asc("arxiv_id")]
     salted = (scores.join(ks, "qkey")
               .withColumn("_salt", F.pmod(F.xxhash64("arxiv_id"), F.lit(salt_buckets))))
@@ -215,12 +245,14 @@ def search_all_fields(spark, postings: DataFrame, stats: DataFrame, query: str,
 
 
 def batch_search(postings: DataFrame, stats: DataFrame, requests: DataFrame,
-                 default_size: int = 10) -> DataFrame:
+                 default_size: int = 10, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Answer every search request: (request_id, rank, arxiv_id, score).
 
     Identical queries (by canonical key) are evaluated once, with the
     largest size any of their requests asks for; the per-request cut is a
-    join against those shared results.
+    join against those shared results. When the distinct queries are few
+    (a bounded count), the per-query tables are broadcast; otherwise they
+    are shuffled like the scores.
     """
     reqs = requests.select(
         "request_id", "query", query_key(F.col("query")).alias("qkey"),
@@ -228,7 +260,12 @@ def batch_search(postings: DataFrame, stats: DataFrame, requests: DataFrame,
     ks = reqs.groupBy("qkey").agg(F.max("k").alias("k"))
     qterms = text_query_terms(reqs.select("query"))
     scores = score_papers(postings.filter(F.col("field").isin(*schemas.TEXT_FIELDS)), stats, qterms)
-    top = top_k_per_query(scores, ks)
-    results = broadcast_if_small(top.select("qkey", "rank", "arxiv_id", "score"), BROADCAST_ROWS)
+    few = ks.limit(broadcast_rows + 1).count() <= broadcast_rows
+    top = top_k_per_query(scores, ks, broadcast_ks=few)
+    results = top.select("qkey", "rank", "arxiv_id", "score")
+    if few:
+        # At most (distinct queries) x (largest size) rows, and the largest
+        # size is that of a single request.
+        results = F.broadcast(results)
     return (reqs.join(results, "qkey").filter(F.col("rank") <= F.col("k"))
             .select(F.col("request_id").cast("long"), "rank", "arxiv_id", "score"))

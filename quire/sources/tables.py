@@ -24,14 +24,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Text enrichment is CPU-bound per row. A small file with few row groups
+    scans as one or two partitions and would leave most cores idle; such an
+    input is spread round-robin. A large input already has many more
+    partitions than cores and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw snapshot records with their ``src_order`` row key."""
-    return read_table(spark, data_dir, PAPER_RECORDS)
+    return spread(read_table(spark, data_dir, PAPER_RECORDS))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines: line_id, delivery, line_no, received_at, value."""
-    return read_table(spark, data_dir, PAPER_FEED)
+    return spread(read_table(spark, data_dir, PAPER_FEED))
 
 
 def read_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
