@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions import dates, text
-from quire.operators import papers, quality
+from quire.operators import classify, papers, quality
 from quire.sources import tables
 
 #: Parameters of the example collection: computer-science papers first
@@ -172,6 +172,13 @@ def reject_invalid_job(spark, data_dir):
     return papers.reject_invalid(papers.normalize_papers(_records(spark, data_dir)))
 
 
+def primary_archive_classifier_job(spark, data_dir):
+    """Train the archive classifier on tagged papers outside the held-out
+    split; predict the held-out papers (to measure accuracy) and the papers
+    without categories (to tag them)."""
+    return classify.classify_archives(papers.normalize_papers(_records(spark, data_dir)))
+
+
 def enrich_papers_job(spark, data_dir, as_of=None):
     return papers.enrich_records(_records(spark, data_dir), as_of)
 
