@@ -1,13 +1,22 @@
 """Text expressions: cleanup, truncation, tokens, keywords, authors, tags.
 
-All builders return native Column expressions (regular expressions and
-higher-order array functions), so they run inside the JVM without Python.
+Builders return native Column expressions (regular expressions and array
+functions) that run inside the JVM. The one exception is ranking a paper's
+most frequent tokens (``top_terms``): that is an Arrow-batched pandas UDF,
+because a hash count per row in Python measured several times faster than
+sorting (token, position) pairs with interpreted higher-order functions.
+Tokenisation itself always stays in the JVM.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import lru_cache
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 #: Unicode white space at either end of a string.
 _EDGE_SPACE = r"(?U)\A\s+|\s+\z"
@@ -53,14 +62,23 @@ def words(c) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
 
 
+def keyword_pattern(stop_words=None) -> str:
+    """A regular expression matching the keyword tokens of a lower-cased
+    text: whole words of at least two code points that are not stop words."""
+    w = r"[\p{L}\p{N}_]"
+    stops = "|".join(rf"\Q{x}\E" for x in (stop_words or STOP_WORDS))
+    return rf"(?<!{w})(?!(?:{stops})(?!{w})){w}{{2,}}"
+
+
 def keyword_tokens(title, abstract, stop_words=None) -> Column:
     """Candidate keyword tokens: ``title title abstract``, lower-cased, split
-    into words, tokens of at least two code points that are not stop words."""
-    stop = F.array(*[F.lit(w) for w in (stop_words or STOP_WORDS)])
-    # Words never span the joining spaces, so the title is split once.
-    joined = let(F.coalesce(words(title), F.array().cast("array<string>")),
-                 lambda t: F.concat(t, t, F.coalesce(words(abstract), F.array().cast("array<string>"))))
-    return F.filter(joined, lambda w: (F.length(w) >= 2) & ~F.array_contains(stop, w))
+    into words, tokens of at least two code points that are not stop words.
+
+    Words never span the joining spaces, so tokenising the joined text is
+    the same as joining the tokens of its parts; a null part is skipped.
+    """
+    doc = F.lower(F.concat_ws(" ", _col(title), _col(title), _col(abstract)))
+    return F.regexp_extract_all(doc, F.lit(keyword_pattern(stop_words)), 0)
 
 
 def let(value: Column, body) -> Column:
@@ -68,35 +86,21 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def top_terms(tokens, k: int) -> Column:
-    """The ``k`` most frequent tokens, ties by first occurrence.
-
-    Tokens are sorted as (token, position) pairs, so each distinct token is a
-    run; a run's length is its count and its first pair its first position.
-    The runs are then ordered by (-count, first position). Cost is
-    O(n log n) per row, without a shuffle.
-    """
-    pairs = F.transform(_col(tokens), lambda w, i: F.struct(w.alias("w"), i.alias("i")))
-
-    def from_sorted(s):
-        n = F.size(s)
-        starts = F.filter(
-            F.transform(s, lambda x, j: F.when((j == 0) | (F.get(s, j - 1)["w"] != x["w"]), j)
-                        .otherwise(F.lit(-1))),
-            lambda j: j >= 0)
-
-        def runs(st):
-            return F.transform(
-                st,
-                lambda b, r: F.struct(
-                    (b - F.coalesce(F.get(st, r + 1), n)).alias("neg_count"),
-                    F.get(s, b)["i"].alias("first"),
-                    F.get(s, b)["w"].alias("w")))
+@lru_cache(maxsize=None)
+def _top_terms_udf(k: int):
+    @pandas_udf("array<string>")
+    def top(tokens: pd.Series) -> pd.Series:
+        # Counter keeps first-occurrence order and most_common is stable,
+        # so ties go to the token seen first.
+        return pd.Series([None if t is None else [w for w, _ in Counter(t).most_common(k)]
+                          for t in tokens])
+    return top
 
-        ranked = F.sort_array(let(starts, runs))
-        return F.transform(F.slice(ranked, 1, k), lambda x: x["w"])
 
-    return F.when(_col(tokens).isNotNull(), let(F.sort_array(pairs), from_sorted))
+def top_terms(tokens, k: int) -> Column:
+    """The ``k`` most frequent tokens, ties by first occurrence (null for
+    null tokens). Counted inside the row, so no shuffle."""
+    return _top_terms_udf(max(int(k), 0))(_col(tokens))
 
 
 def term_counts(tokens) -> Column:

@@ -24,6 +24,8 @@ def _by_key(df, key="src_order"):
 def test_keywords_and_tokens(spark, folder):
     got_tokens = _by_key(record_jobs.keyword_tokens_job(spark, data_dir(folder)))
     got_top = _by_key(record_jobs.top_keywords_job(spark, data_dir(folder)))
+    # the enriched table computes keywords beside many other array columns
+    got_enriched = _by_key(record_jobs.enrich_papers_job(spark, data_dir(folder)))
     expected_keys = set()
     for r in _records(folder):
         if r["title"] is None or r["abstract"] is None or r["categories"] is None:
@@ -32,6 +34,8 @@ def test_keywords_and_tokens(spark, folder):
         toks = tokens(clean(r["title"]), clean(r["abstract"]))
         assert got_tokens[r["src_order"]].tokens == toks, r["src_order"]
         assert got_top[r["src_order"]].keywords == top_keywords(toks), r["src_order"]
+        if r["src_order"] in got_enriched:
+            assert got_enriched[r["src_order"]].keywords == top_keywords(toks), r["src_order"]
     assert set(got_tokens) == expected_keys
 
 
@@ -43,6 +47,7 @@ def test_record_fields(spark, folder):
     inst = _by_key(record_jobs.institutions_job(spark, d))
     parsed = _by_key(record_jobs.parse_dates_job(spark, d))
     days = _by_key(record_jobs.days_since_published_job(spark, d))
+    enriched = _by_key(record_jobs.enrich_papers_job(spark, d))
     for r in _records(folder):
         k = r["src_order"]
         assert authors[k].authors == split_authors(r["authors"]), k
@@ -52,6 +57,11 @@ def test_record_fields(spark, folder):
         assert parsed[k].published_date == parse_date(first), k
         assert parsed[k].updated_date == parse_date(r["update_date"]), k
         assert days[k].days_since_published == days_since(parse_date(first)), k
+        if k in enriched:
+            e = enriched[k]
+            assert e.institutions == institutions(r["authors_parsed"]), k
+            assert e.published_date == parse_date(first), k
+            assert e.authors == split_authors(r["authors"]), k
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -1,5 +1,6 @@
-"""Plan shape: row-level jobs stay in the JVM and need no exchange; filters
-and column pruning reach the Parquet scan."""
+"""Plan shape: row-level jobs need no exchange and no row-at-a-time Python
+(keyword ranking is the one Arrow-batched step); filters and column pruning
+reach the Parquet scan."""
 
 from conftest import data_dir
 from quire.operators import papers
@@ -10,11 +11,12 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_enrichment_has_no_python_or_exchange(spark):
+def test_enrichment_has_no_row_python_or_exchange(spark):
     recs = spark.read.parquet(f"{data_dir('sf0.01')}/paper_records.parquet")
     plan = _plan(papers.enrich_papers(papers.normalize_papers(recs)))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "Exchange"):
+    for node in ("BatchEvalPython", "Exchange"):
         assert node not in plan
+    assert plan.count("ArrowEvalPython") <= 1
 
 
 def test_collect_pushes_filters(spark):
