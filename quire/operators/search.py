@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions import text
+from quire.operators.sizing import bounded_count, broadcast_if_small
 
 K1 = 1.2
 B = 0.75
 #: Scores are compared after rounding to this many decimals, so that
 #: papers with equal scores tie regardless of summation order.
 RANK_DECIMALS = 9
-#: Size bound (rows) under which query-side tables are broadcast.
-BROADCAST_ROWS = 1_000_000
+#: Size bound (rows) under which query-side tables are broadcast; their rows
+#: are a few short strings and numbers, so this stays within tens of MB.
+BROADCAST_ROWS = 200_000
 
 
 def _field_values(field: str) -> Column:
@@ -161,17 +163,21 @@ def _contributions(postings: DataFrame, stats: DataFrame, qterms: DataFrame) ->
     """Score parts (qkey, arxiv_id, field, part) of every matching posting."""
     pushed = term_filter(qterms)
     if pushed is not None:
-        # Bounded query side: filter the scan and broadcast the small tables.
+        # Bounded distinct terms: filter the scan; the document frequencies
+        # have one row per distinct (field, term), so they are broadcast.
         hits = postings.filter(pushed)
-        small = F.broadcast
+        dfs_side = F.broadcast
+        # The query side has a row per (query, term): checked on its own.
+        q_side = broadcast_if_small(qterms, BROADCAST_ROWS)
     else:
         wanted = qterms.select("field", "term").distinct()
         hits = postings.join(wanted, ["field", "term"], "left_semi")
-        small = (lambda df: df)
+        dfs_side = (lambda df: df)
+        q_side = qterms
     dfs = hits.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    scored = (hits.join(small(dfs), ["field", "term"])
+    scored = (hits.join(dfs_side(dfs), ["field", "term"])
               .join(F.broadcast(stats), "field"))
-    joined = scored.join(small(qterms), ["field", "term"])
+    joined = scored.join(q_side, ["field", "term"])
     n, df = F.col("n_docs"), F.col("df")
     idf = F.log(1 + (n - df + 0.5) / (df + 0.5))
     tf = F.col("tf").cast("double")
@@ -260,12 +266,12 @@ def batch_search(postings: DataFrame, stats: DataFrame, requests: DataFrame,
     ks = reqs.groupBy("qkey").agg(F.max("k").alias("k"))
     qterms = text_query_terms(reqs.select("query"))
     scores = score_papers(postings.filter(F.col("field").isin(*schemas.TEXT_FIELDS)), stats, qterms)
-    few = ks.limit(broadcast_rows + 1).count() <= broadcast_rows
+    few = bounded_count(ks, broadcast_rows) <= broadcast_rows
     top = top_k_per_query(scores, ks, broadcast_ks=few)
     results = top.select("qkey", "rank", "arxiv_id", "score")
-    if few:
-        # At most (distinct queries) x (largest size) rows, and the largest
-        # size is that of a single request.
+    # The shared results hold at most the sum of the per-query sizes; that
+    # sum is taken over the (already bounded) per-query table.
+    if few and (ks.agg(F.sum("k")).first()[0] or 0) <= broadcast_rows:
         results = F.broadcast(results)
     return (reqs.join(results, "qkey").filter(F.col("rank") <= F.col("k"))
             .select(F.col("request_id").cast("long"), "rank", "arxiv_id", "score"))

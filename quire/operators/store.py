@@ -41,7 +41,7 @@ def load_paper_store(records: DataFrame, as_of=None) -> DataFrame:
 
 
 def upsert(store: DataFrame, batch: DataFrame, key: str = "arxiv_id",
-           order: str = "src_order", batch_row_limit: int = 2_000_000) -> DataFrame:
+           order: str = "src_order", batch_row_limit: int = 1_000_000) -> DataFrame:
     """Insert or replace whole rows by key; the batch wins over the store and,
     within the batch, the row with the greatest order value wins.
 
