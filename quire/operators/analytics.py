@@ -61,6 +61,26 @@ def category_year_counts(store: DataFrame) -> DataFrame:
     return agg.select("primary_category", "year", level.cast("int").alias("level"), "paper_count")
 
 
+def monthly_submissions(store: DataFrame) -> DataFrame:
+    """Papers per primary archive and publication month (year, month), the
+    time series behind topic trends. Papers without a date form their own
+    (null) month."""
+    archive = text.archive("primary_category").alias("archive")
+    return (store.groupBy(archive, "year", "month").agg(_count())
+            .select("archive", F.col("year").cast("int"), F.col("month").cast("int"), "paper_count"))
+
+
+def author_activity(store: DataFrame) -> DataFrame:
+    """Per exact author name: first and last publication year and number of
+    stored papers (a name repeated on one paper counts once), to tell
+    active authors from dormant ones. Partial aggregation keeps a prolific
+    name to one row per task before the shuffle."""
+    rows = store.select(F.explode(F.array_distinct("authors")).alias("author"), "year")
+    return rows.groupBy("author").agg(
+        F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"),
+        _count())
+
+
 # ------------------------------------------------------------ co-authorship
 
 def _paper_authors(store: DataFrame, max_authors: int) -> DataFrame:

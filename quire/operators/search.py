@@ -275,3 +275,16 @@ def batch_search(postings: DataFrame, stats: DataFrame, requests: DataFrame,
         results = F.broadcast(results)
     return (reqs.join(results, "qkey").filter(F.col("rank") <= F.col("k"))
             .select(F.col("request_id").cast("long"), "rank", "arxiv_id", "score"))
+
+
+def request_stats(requests: DataFrame, default_size: int = 10) -> DataFrame:
+    """Per canonical query (see ``query_key``): number of requests, distinct
+    sizes asked, the largest size and the first and last time asked, to see
+    which searches are worth precomputing."""
+    size = F.coalesce(F.col("size"), F.lit(default_size))
+    return (requests.select(query_key(F.col("query")).alias("query_key"), size.alias("size"), "asked_at")
+            .groupBy("query_key").agg(
+                F.count(F.lit(1)).cast("long").alias("requests"),
+                F.count_distinct("size").cast("long").alias("distinct_sizes"),
+                F.max("size").cast("int").alias("max_size"),
+                F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked")))

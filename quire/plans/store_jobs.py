@@ -121,6 +121,18 @@ def topic_trend_job(spark, data_dir, c: str = "cs", k: str = "learning"):
     return analytics.topic_trend(read_store(spark, data_dir), c, k)
 
 
+def monthly_submissions_job(spark, data_dir):
+    return analytics.monthly_submissions(read_store(spark, data_dir))
+
+
+def author_activity_job(spark, data_dir):
+    return analytics.author_activity(read_store(spark, data_dir))
+
+
+def search_request_stats_job(spark, data_dir):
+    return search.request_stats(tables.read_search_requests(spark, data_dir))
+
+
 def coauthor_pairs_job(spark, data_dir, max_authors: int = 50):
     return analytics.coauthor_pairs(read_store(spark, data_dir), max_authors)
 
