@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from brute import malformed_reason, split_authors, strict_json
 from conftest import data_dir
-from quire.plans import store_jobs
+from quire.plans import feed_jobs, input_jobs, store_jobs
+from quire.sources import tables
 from quire.streaming import feed_ingest
 
 FOLDER = "sf0.01"
@@ -108,3 +109,12 @@ def test_batches_and_restart_match_one_shot(spark, one_shot, tmp_path):
     last = spark.read.parquet(parts[3])
     restarted.process_batch(last, 3)
     assert _final(restarted) == before
+
+
+def test_quarantine_lines_match_batch_rejects(spark):
+    d = data_dir("odd")
+    got = {(r.line_id, r.reason, r.value) for r in feed_jobs.feed_quarantine_job(spark, d).collect()}
+    lines = {r.line_id: r.value for r in tables.read_feed(spark, d).select("line_id", "value").collect()}
+    expected = {(r.line_id, r.reason, lines[r.line_id])
+                for r in input_jobs.feed_rejects(tables.read_feed(spark, d)).collect()}
+    assert got == expected and got
