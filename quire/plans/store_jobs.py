@@ -273,3 +273,15 @@ SELECT CAST(row_number() OVER (ORDER BY paper_count DESC, institution) AS INTEGE
        institution, paper_count
 FROM counts ORDER BY paper_count DESC, institution LIMIT 20
 """
+
+
+#: Requests per canonical query of the search log (sorted lower-case words).
+SEARCH_REQUEST_STATS_SQL = r"""
+WITH r AS (
+  SELECT array_to_string(list_sort(regexp_extract_all(lower(query), '[\p{L}\p{N}_]+')), ' ') AS query_key,
+         coalesce(size, 10) AS size, asked_at
+  FROM search_requests)
+SELECT query_key, count(*) AS requests, count(DISTINCT size) AS distinct_sizes,
+       CAST(max(size) AS INTEGER) AS max_size, min(asked_at) AS first_asked, max(asked_at) AS last_asked
+FROM r GROUP BY query_key
+"""

@@ -39,6 +39,7 @@ CASES = {
     "top_authors": (store_jobs.top_authors_job, store_jobs.TOP_AUTHORS_SQL),
     "coauthor_pairs": (store_jobs.coauthor_pairs_job, store_jobs.COAUTHOR_PAIRS_SQL),
     "top_institutions": (store_jobs.top_institutions_job, store_jobs.TOP_INSTITUTIONS_SQL),
+    "search_request_stats": (store_jobs.search_request_stats_job, store_jobs.SEARCH_REQUEST_STATS_SQL),
 }
 
 
