@@ -118,3 +118,37 @@ def test_quarantine_lines_match_batch_rejects(spark):
     expected = {(r.line_id, r.reason, lines[r.line_id])
                 for r in input_jobs.feed_rejects(tables.read_feed(spark, d)).collect()}
     assert got == expected and got
+
+
+def test_version_log_matches_store_versions(spark, tmp_path):
+    out = str(tmp_path)
+    parts = _split_feed(spark, out, 3)
+    landing = f"{out}/landing"
+    for i, p in enumerate(parts):
+        _copy_in(p, landing, f"part-{i}")
+    ingest = feed_ingest.FeedIngest(spark, f"{out}/ingest")
+    ingest.initialize(store_jobs.read_store(spark, data_dir(FOLDER)))
+    ingest.run_available(feed_ingest.feed_stream(spark, landing, max_files_per_trigger=1))
+    got = {r.version: r.asDict() for r in ingest.version_log().collect()}
+    assert sorted(got) == ingest.versions() == [0, 1, 2, 3]
+
+    rows = {v: {(r.arxiv_id, r.source_line, r.from_feed) for r in
+                ingest.read_version(v).select("arxiv_id", "source_line", "from_feed").collect()}
+            for v in got}
+    facts = ingest.line_facts().select("batch", "reason").collect()
+    for v, row in got.items():
+        ids = {a for a, _, _ in rows[v]}
+        if v == 0:
+            expected = dict(version=0, batch_id=None, feed_lines=0, quarantined_lines=0,
+                            changed=len(ids), inserted=len(ids), replaced=0, papers=len(ids))
+        else:
+            prev_ids = {a for a, _, _ in rows[v - 1]}
+            written = {a for a, _, _ in rows[v] - rows[v - 1]}
+            expected = dict(version=v, batch_id=v - 1,
+                            feed_lines=sum(1 for f in facts if f.batch == v - 1),
+                            quarantined_lines=sum(1 for f in facts if f.batch == v - 1 and f.reason),
+                            changed=len(written), inserted=len(ids - prev_ids),
+                            replaced=len(written & prev_ids), papers=len(ids))
+        assert row == expected
+    assert sum(r["feed_lines"] for r in got.values()) == tables.read_feed(
+        spark, data_dir(FOLDER)).count()
