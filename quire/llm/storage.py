@@ -1,0 +1,20 @@
+"""Intermediate tables written to the session's shared work folder.
+
+A job that needs a result more than once, or that iterates, writes it as
+Parquet and reads it back: the plan stays short, and a lost executor costs a
+re-read instead of a recomputation of everything before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quire.session import fresh_dir
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work folder and read it back."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
