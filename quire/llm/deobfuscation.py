@@ -22,7 +22,7 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou"}
 #: Log-probabilities of the channel: a sign for a letter, a letter doubled (more
 #: of it costs nothing to leave out), a separator inside a word or between words.
-SUBSTITUTED, DOUBLED, SPLIT, APART = -1.0, -1.5, -0.1, -3.0
+SUBSTITUTED, DOUBLED, SPLIT, APART = -1.0, -1.5, -0.1, -1.0
 
 #: Letters without accents are 1 to 26, all else is 0; a model covers sequences
 #: of four of them, so it has 27^4 entries at any corpus size.
@@ -52,9 +52,15 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     """``sequence, n`` over the whole texts of ``docs``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LETTERS ** ORDER, np.int64)
+        held, size = [], 0
         for batch in batches:
-            found = [letter_sequences(text.as_py() or "") for text in batch.column("text")]
-            total += np.bincount(np.concatenate(found or [np.empty(0, np.int32)]), minlength=len(total))
+            for text in batch.column("text"):
+                held.append(letter_sequences(text.as_py() or ""))
+                size += len(held[-1])
+                if size > len(total):
+                    total += np.bincount(np.concatenate(held), minlength=len(total))
+                    held, size = [], 0
+        total += np.bincount(np.concatenate([np.empty(0, np.int32), *held]), minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], names=["sequence", "n"])
 
@@ -107,7 +113,7 @@ def decode(noisy: str, model: np.ndarray) -> str:
 
 
 #: Single letters or signs that separators hold apart.
-SPACED = re.compile(r"(?<![\w@$!|*+])[\w@$!|](?:[ ._*-][\w@$!|]){2,}(?![\w@$!|*+])")
+SPACED = re.compile(r"(?<![\w@$!|*+])[\w@$!|](?:[ ._*-][\w@$!|]){2,}(?!\w)")
 #: A sign or digit next to a letter, or a letter three times in a row.
 DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*+]+[^\W\d_]|^[0-9@$!|+]+[^\W\d_]|([^\W\d_])\1\1")
 _TRIPLE = re.compile(r"(.)\1\1")
@@ -120,7 +126,7 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model
-        self.restore = lru_cache(100_000)(self._restore)
+        self.restore = lru_cache(50_000)(self._restore)
 
     def _restore(self, token: str) -> tuple[str, ...]:
         word = token.strip(_EDGES).rstrip("$@")

@@ -37,6 +37,8 @@ def _digest_groups(spark: SparkSession, arrivals: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "128")
     stream = session.readStream.schema("doc_id long, digest string, locator string").parquet(arrivals)
     state = stream.groupBy("digest").agg(
         F.min(F.struct("doc_id", "locator")).alias("first"), F.count(F.lit(1)).alias("arrivals"))

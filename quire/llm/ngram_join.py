@@ -31,8 +31,8 @@ from quire.llm.components import connected_components
 from quire.llm.shingles import shingle_set
 from quire.llm.storage import materialize
 
-#: Postings that one task holds at a time.
-POSTINGS_AT_ONCE = 3_000_000
+#: Postings that one task indexes at a time, and those that it searches.
+POSTINGS_AT_ONCE, SEARCHED_AT_ONCE = 1_000_000, 2_000_000
 #: Counters of the table that tells common shingles from rare ones.
 LOAD_BITS = 20
 
@@ -300,7 +300,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     """``(u, v)`` edges with the components of the classes' true links.
 
     Classes that meet are searched in one task. A set of them with more than
-    POSTINGS_AT_ONCE shingles is cut into blocks, and every two blocks are
+    SEARCHED_AT_ONCE shingles is cut into blocks, and every two blocks are
     searched together, so that no task holds a whole large group.
     """
     met = connected_components(_meetings(candidates, percent))
@@ -309,10 +309,10 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     groups = materialize(groups, "groups")
     weights = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum(F.octet_length("shingles") / 8).alias("weight"))
     weights = weights.filter("members > 1")
-    bins = int((weights.agg(F.sum("weight")).first()[0] or 0) // POSTINGS_AT_ONCE) + groups.sparkSession.sparkContext.defaultParallelism
-    cut = F.ceil(F.col("weight") * 2 / POSTINGS_AT_ONCE).cast("int")
+    bins = int((weights.agg(F.sum("weight")).first()[0] or 0) // SEARCHED_AT_ONCE) + groups.sparkSession.sparkContext.defaultParallelism
+    cut = F.ceil(F.col("weight") * 2 / SEARCHED_AT_ONCE).cast("int")
     own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
-    dealt = (groups.join(weights.withColumn("blocks", F.when(F.col("weight") > POSTINGS_AT_ONCE, cut).otherwise(1)), "group")
+    dealt = (groups.join(weights.withColumn("blocks", F.when(F.col("weight") > SEARCHED_AT_ONCE, cut).otherwise(1)), "group")
              .withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("class_id", "size", "shingles",

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from quire.llm.tokens import encode, read_vocabulary
 
-#: Tokens that a task gathers before it packs them (32 MB of ids).
-TOKENS_AT_ONCE = 8_000_000
+#: Tokens that a task gathers before it packs them (16 MB of ids).
+TOKENS_AT_ONCE = 4_000_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 

@@ -8,7 +8,7 @@ cautious end. A logistic function of a text's strongest evidence gives its score
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -110,11 +110,13 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
     strong = evidence(toxic.to_numpy(float), clean.to_numpy(float), n_toxic, n_clean) >= LEAST_EVIDENCE
     counts = spark.sparkContext.broadcast({f: (int(t), int(c)) for f, t, c in zip(toxic.index[strong], toxic[strong], clean[strong])})
 
-    def summaries(texts: Iterator[str | None], labels: Iterator[int | None]) -> list[list[float]]:
-        """A labelled document's own counts are taken off before it is judged."""
-        restorer, out = Restorer(model.value), []
+    def summarizer() -> Callable[[str | None, int | None], list[float]]:
+        """A function that summarises texts; it remembers words between them.
+        A labelled document's own counts are taken off before it is judged."""
+        restorer = Restorer(model.value)
         weigh: dict[tuple[str, int | None], float] = {}
-        for text, label in zip(texts, labels):
+
+        def summary(text: str | None, label: int | None = None) -> list[float]:
             words = restorer.words(text)
             weights = []
             for feature, n in _known(words, counts.value):
@@ -123,22 +125,26 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, sample: int = 10_000) ->
                     weigh[feature, label] = float(evidence(np.float64(t - (label == 1)), np.float64(c - (label == 0)), n_toxic, n_clean))
                 if weigh[feature, label]:
                     weights.append((weigh[feature, label], n))
-            out.append(_summary(weights, sum(words.values())))
-        return out
+            return _summary(weights, sum(words.values()))
+
+        return summary
 
     def training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = summarizer()
         for batch in batches:
             y = batch.column("toxic").to_pylist()
-            x = summaries(batch.column("text").to_pylist(), y)
+            x = [summary(text.as_py(), label) for text, label in zip(batch.column("text"), y)]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.int32())], names=["x", "y"])
 
     rows = learnt.mapInArrow(training, "x array<double>, y int").toPandas()  # at most twice ``sample`` rows
     b = fit_logistic(np.array(rows.x.tolist()), rows.y.to_numpy(float))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        x = np.array(summaries(texts, [None] * len(texts)), float).reshape(-1, len(b) - 1)
-        return pd.Series(1 / (1 + np.exp(-np.clip(x @ b[:-1] + b[-1], -30, 30))))
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        summary = summarizer()
+        for texts in batches:
+            x = np.array([summary(text) for text in texts], float).reshape(-1, len(b) - 1)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ b[:-1] + b[-1], -30, 30))))
 
     return score(F.col("text").cast("string"))
 
