@@ -39,6 +39,9 @@ def _digest_groups(spark: SparkSession, arrivals: str) -> DataFrame:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "128")
+    # Many small stores: write changes only, and reserve no disk ahead.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     stream = session.readStream.schema("doc_id long, digest string, locator string").parquet(arrivals)
     state = stream.groupBy("digest").agg(
         F.min(F.struct("doc_id", "locator")).alias("first"), F.count(F.lit(1)).alias("arrivals"))
