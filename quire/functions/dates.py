@@ -15,12 +15,12 @@ DEFAULT_AS_OF = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
 #: ISO 8601 date or date-time with optional fraction and 'Z' / +-HH:MM offset.
 _ISO = (r"^(\d{4})-(\d{2})-(\d{2})"
         r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,9})?)?)?"
-        r"(Z|[+-]\d{2}:\d{2})?$")
+        r"(Z|[+-]\d{2}:\d{2})?\z")
 #: Mail style, e.g. 'Mon, 2 Apr 2007 19:18:42 GMT'.
 _MAIL = (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{1,2}) "
          r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) "
-         r"(\d{2}):(\d{2}):(\d{2}) GMT$")
-_YEAR = r"^\d{4}$"
+         r"(\d{2}):(\d{2}):(\d{2}) GMT\z")
+_YEAR = r"^\d{4}\z"
 #: English month abbreviations in calendar order.
 _MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 

@@ -59,7 +59,11 @@ def truncate(c, n: int) -> Column:
 
 def words(c) -> Column:
     """Lower-cased word tokens of a text, in order (null for null text)."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
+    pattern = F.lit(WORD_PATTERN)
+    s = F.translate(_col(c), "Σ", "σ")  # its small form must not depend on its place in a word
+    # The small form of İ has two characters and would part a word that isn't cut out before.
+    return F.when(s.contains("İ"), F.transform(F.regexp_extract_all(s, pattern, 0), F.lower)).otherwise(
+        F.regexp_extract_all(F.lower(s), pattern, 0))
 
 
 def keyword_pattern(stop_words=None) -> str:
@@ -132,10 +136,27 @@ def split_authors(c) -> Column:
     return F.when(s.isNull(), F.lit(None)).otherwise(F.coalesce(as_array, split_list))
 
 
+#: Variant schemas of arrays without elements of other types.
+STRING_ARRAYS = ("ARRAY<STRING>", "ARRAY<VOID>")
+
+
+def parse_json(value: Column) -> Column:
+    """The text as a VARIANT, null unless it is exactly one strict JSON value
+    with nothing but white space around it.
+
+    The parser ignores what follows a value. So the text is put into an array
+    before a mark, and the mark must be the second element.
+    """
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_parse_json(value))
+
+
 def _json_string_array(s: Column) -> Column:
     """The array of a text holding a JSON array of strings, else null."""
-    parsed = F.try_parse_json(s)
-    is_array = F.schema_of_variant(parsed).startswith("ARRAY")
+    parsed = parse_json(s)
+    is_array = F.schema_of_variant(parsed).isin(*STRING_ARRAYS)
     # Nested conditions, so only texts that start with '[' are parsed.
     return F.when(F.ltrim(s).startswith("["),
                   F.when(is_array, F.try_variant_get(parsed, "$", "array<string>")))

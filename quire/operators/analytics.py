@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import dates, text
+from quire.sources.tables import materialize
 
 
 def _count(name: str = "paper_count"):
@@ -105,16 +106,15 @@ def coauthor_pairs(store: DataFrame, max_authors: int = 50) -> DataFrame:
     return exploded.groupBy("author_a", "author_b").agg(_count())
 
 
-def coauthor_components(store: DataFrame, max_authors: int = 50, checkpoint_every: int = 1,
-                        max_rounds: int = 1000) -> DataFrame:
+def coauthor_components(store: DataFrame, max_authors: int = 50) -> DataFrame:
     """Connected components of the co-author graph.
 
     Each paper links its authors to its smallest author name (a star has the
     same connectivity as all pairs, with n - 1 edges instead of n(n-1)/2).
     Labels start as the node itself and shrink to the smallest name reachable:
     every round takes the minimum label over neighbours and then jumps to the
-    label's own label. Rounds repeat until no label changes; lineage is cut
-    with reliable checkpoints.
+    label's own label. Rounds repeat until no label changes; each
+    writes its labels as a table, whose size the next plan then knows.
     """
     names = _paper_authors(store, max_authors).filter(F.size("names") >= 1)
     star = names.select(F.get(F.col("names"), 0).alias("hub"), F.explode("names").alias("node"))
@@ -122,21 +122,22 @@ def coauthor_components(store: DataFrame, max_authors: int = 50, checkpoint_ever
         F.col("node").alias("src"), F.col("hub").alias("dst"))
     edges = edges_one.unionByName(edges_one.select(
         F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.checkpoint()
-    labels = star.select(F.col("node")).distinct().select(
-        F.col("node"), F.col("node").alias("label")).checkpoint()
+    edges = materialize(edges, "coauthor-edges")
+    labels = materialize(star.select(F.col("node")).distinct().select(
+        F.col("node"), F.col("node").alias("label")), "coauthor-labels")
 
-    for round_no in range(max_rounds):
+    while True:
         via_edges = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                      .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
         merged = (labels.join(via_edges, "node", "left")
                   .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jumped = (merged.alias("m").join(
-            merged.select(F.col("node").alias("lnode"), F.col("label").alias("llabel")),
-            F.col("m.label") == F.col("lnode"), "left")
-            .select("node", F.least("label", F.coalesce("llabel", "label")).alias("label")))
-        if (round_no + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+        # Each distinct label is looked up once, however many nodes carry it.
+        next_label = merged.select(F.col("label").alias("lnode")).distinct().join(
+            merged.select(F.col("node").alias("_n"), F.col("label").alias("llabel")),
+            F.col("lnode") == F.col("_n")).select("lnode", "llabel")
+        jumped = (merged.join(next_label, F.col("label") == F.col("lnode"), "left")
+                  .select("node", F.least("label", F.coalesce("llabel", "label")).alias("label")))
+        jumped = materialize(jumped, "coauthor-labels")
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped
@@ -176,7 +177,7 @@ def approx_distinct_authors(store: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct author names, per primary archive
     and overall (archive null)."""
     names = store.select(text.archive("primary_category").alias("archive"),
-                         F.explode("authors").alias("author"))
+                         F.explode_outer("authors").alias("author"))
     agg = names.rollup("archive").agg(
         F.approx_count_distinct("author", rsd).cast("long").alias("distinct_authors"),
         F.grouping_id().alias("_gid"))

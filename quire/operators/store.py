@@ -49,8 +49,8 @@ def upsert(store: DataFrame, batch: DataFrame, key: str = "arxiv_id",
     broadcast, so the stored side is filtered map-side with no exchange.
     """
     latest = last_per_key(batch, key, order)
-    keys = broadcast_if_small(latest.select(key), batch_row_limit)
-    kept = store.join(keys, on=key, how="left_anti")
+    keys = broadcast_if_small(latest.select(F.col(key).alias("_key")), batch_row_limit)
+    kept = store.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_anti")
     return kept.unionByName(latest.select(*store.columns))
 
 

@@ -51,7 +51,7 @@ def current_store_version(spark: SparkSession, root: str) -> str | None:
     """Path of the latest complete store snapshot under ``root``, if any."""
     base = f"{root.rstrip('/')}/store"
     done = [d for d in fs.list_dirs(spark, base)
-            if d.startswith("v=") and fs.is_committed(spark, f"{base}/{d}/store")]
+            if d.startswith("v=") and fs.is_committed(spark, f"{base}/{d}/field_stats")]
     return f"{base}/{done[-1]}" if done else None
 
 
@@ -85,10 +85,10 @@ def run_collection(spark: SparkSession, records: DataFrame, root: str, category=
     root = root.rstrip("/")
     result = RunResult(batch_id, None)
 
-    selected = papers.collect_papers(records, category, keyword, year, limit)
-    if selected.isEmpty():
-        return result
     try:
+        selected = papers.collect_papers(records, category, keyword, year, limit)
+        if selected.isEmpty():
+            return result
         snap = exports.write_snapshot(selected, f"{root}/snapshots", category, batch_id)
         enriched = papers.enrich_papers(exports.read_snapshot(spark, snap), as_of)
         work = f"{root}/runs/{batch_id}/enriched"
@@ -114,8 +114,6 @@ def run_collection(spark: SparkSession, records: DataFrame, root: str, category=
         merged.repartition("arxiv_id").write.mode("overwrite").parquet(f"{version}/store")
         new_store = spark.read.parquet(f"{version}/store")
         search.write_postings(search.build_postings(new_store), f"{version}/postings")
-        (search.field_statistics(new_store).coalesce(1).write.mode("overwrite")
-         .parquet(f"{version}/field_stats"))
 
         result.facets = {
             "indexed_count": store.store_summary(new_store).first()["total_papers"],
@@ -125,6 +123,9 @@ def run_collection(spark: SparkSession, records: DataFrame, root: str, category=
         }
         result.papers = rows.count()
         result.rows = rows
+        # Written last: only a version with field statistics is current.
+        (search.field_statistics(new_store).coalesce(1).write.mode("overwrite")
+         .parquet(f"{version}/field_stats"))
         result.paths = {"snapshot": snap, "csv": csv_path, "json": json_path, "store": version}
         end = _dt.datetime.now(_dt.timezone.utc)
         _append_run(spark, root, (batch_id, start, end, time.monotonic() - started,

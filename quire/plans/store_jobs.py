@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quire import session as qs
 from quire.operators import analytics, papers, search, store
-from quire.sources import tables
+from quire.sources import fs, tables
 
 #: Example search text, the most frequent request in the search log.
 EXAMPLE_QUERY = "graph neural networks"
@@ -67,8 +67,10 @@ def write_store(spark: SparkSession, records: DataFrame, out_dir: str, as_of=Non
 
 
 def store_tables(spark: SparkSession, data_dir: str, as_of=None) -> StoreTables:
-    """The written store of a data folder, built on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), str(as_of))
+    """The written store of a data folder, built when its records are new or
+    have changed."""
+    records = fs.file_versions(spark, tables.table_path(data_dir, tables.PAPER_RECORDS))
+    key = (spark.sparkContext.applicationId, records, str(as_of))
     with _LOCK:
         if key not in _BUILT:
             out = qs.fresh_dir(spark, "store")

@@ -3,7 +3,6 @@ shared work folder that jobs write their outputs and checkpoints to."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,12 +79,3 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].lstrip("/") and "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

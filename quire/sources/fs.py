@@ -31,18 +31,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small text file (overwriting)."""
+def file_versions(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file under ``path``, to tell
+    whether a result from it is still current."""
     fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(content.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never an input path)."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath()), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))

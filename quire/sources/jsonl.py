@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire import schemas
+from quire.functions import text
 
 #: Raw keys a paper object may carry, with the column each maps to.
 RAW_KEYS = {
@@ -46,15 +47,6 @@ def _path(key: str) -> str:
     return f'$["{key}"]'
 
 
-def parsed_value(value: Column) -> Column:
-    """The line as a VARIANT, null unless it is exactly one strict JSON value
-    with nothing but white space around it."""
-    v = F.try_parse_json(value)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    one_value = F.variant_get(wrapped, "$[0]", "variant").isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(v.isNotNull() & wrapped.isNotNull() & one_value, v)
-
-
 def _field(v: Column, key: str) -> Column:
     return F.variant_get(v, _path(key), "variant")
 
@@ -70,7 +62,7 @@ def _string(v: Column, key: str) -> Column:
 
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``_v`` (parsed VARIANT or null) and ``_kind`` (schema of the value)."""
-    v = parsed_value(F.col(value_col))
+    v = text.parse_json(F.col(value_col))
     return lines.withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
 
 
@@ -94,7 +86,7 @@ def scan_columns(v: Column) -> list[Column]:
     authors_type = _type_of(v, "authors")
     cols.append(F.when(authors_type == "STRING", F.variant_get(v, _path("authors"), "string"))
                 .alias("authors"))
-    cols.append(F.when(authors_type.startswith("ARRAY"),
+    cols.append(F.when(authors_type.isin(*text.STRING_ARRAYS),
                        F.try_variant_get(v, _path("authors"), "array<string>")).alias("authors_list"))
     cols.append(F.when(_type_of(v, "versions").startswith("ARRAY"),
                        F.try_variant_get(v, _path("versions"),
@@ -130,12 +122,12 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     directly above the scan.
     """
     try:
-        text = spark.read.text(path)
+        lines = spark.read.text(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise FileNotFoundError(f"JSON Lines input not found: {path}") from exc
         raise
-    return text.select(
+    return lines.select(
         F.col("_metadata.file_path").alias("delivery"),
         F.monotonically_increasing_id().alias("line_id"),
         F.col("value"))
@@ -143,7 +135,7 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
 
 def skip_malformed(lines: DataFrame, key_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """Every line with ``kept`` and the first reason it is unusable."""
-    v = parsed_value(F.col(value_col))
+    v = text.parse_json(F.col(value_col))
     reason = malformed_reason(v)
     return lines.select(F.col(key_col), reason.alias("reason")).select(
         key_col, F.col("reason").isNull().alias("kept"), "reason")
@@ -161,7 +153,7 @@ def feed_records(lines: DataFrame, key_col: str = "line_id", value_col: str = "v
     stays null.
     """
     extra = [F.col(c) for c in (keep or [])]
-    v = parsed_value(F.col(value_col))
+    v = text.parse_json(F.col(value_col))
     base = lines.select(F.col(key_col), *extra, v.alias("_v"))
     vv = F.col("_v")
     reason = malformed_reason(vv)
@@ -204,4 +196,4 @@ def feed_records(lines: DataFrame, key_col: str = "line_id", value_col: str = "v
 
 def corpus_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Number of lines that are one strict JSON value of any type."""
-    return lines.agg(F.count(parsed_value(F.col(value_col))).cast("long").alias("total_papers"))
+    return lines.agg(F.count(text.parse_json(F.col(value_col))).cast("long").alias("total_papers"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.session import fresh_dir
+
 PAPER_RECORDS = "paper_records"
 PAPER_FEED = "paper_feed"
 RUN_LOG = "run_log"
@@ -55,3 +57,16 @@ def read_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SEARCH_REQUESTS)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work folder and read it back.
+
+    A job that needs a result more than once, or that iterates, keeps its plan
+    short this way, and a lost executor costs a re-read instead of a
+    recomputation of everything before it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
