@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quire.llm import stages
-from quire.llm.storage import materialize
-from quire.sources.tables import read_table
+from quire.sources.tables import materialize, read_table
 
 STAGES = [
     ("toxicity", stages.without_toxic),

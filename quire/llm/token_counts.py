@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.tokens import encode, read_vocabulary
+from quire.sources.tables import materialize
 
 #: Lengths whose sums are taken together before the running totals.
 BLOCK = 1024
@@ -41,7 +42,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     length; ``quantile``, the share of documents of at most this length. An
     empty table gives no rows.
     """
-    histogram = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    # Used twice below; stored, so that texts are encoded once.
+    histogram = materialize(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")), "token-lengths")
     histogram = histogram.withColumn("tokens", F.col("length") * F.col("documents")).withColumn(
         "block", F.floor(F.col("length") / BLOCK))
     # Suffix sums in two levels: over whole blocks, then inside each block.
