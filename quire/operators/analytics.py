@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import dates, text
-from quire.sources.tables import materialize
+from quire.operators import graph
 
 
 def _count(name: str = "paper_count"):
@@ -111,38 +111,10 @@ def coauthor_components(store: DataFrame, max_authors: int = 50) -> DataFrame:
 
     Each paper links its authors to its smallest author name (a star has the
     same connectivity as all pairs, with n - 1 edges instead of n(n-1)/2).
-    Labels start as the node itself and shrink to the smallest name reachable:
-    every round takes the minimum label over neighbours and then jumps to the
-    label's own label. Rounds repeat until no label changes; each
-    writes its labels as a table, whose size the next plan then knows.
     """
     names = _paper_authors(store, max_authors).filter(F.size("names") >= 1)
-    star = names.select(F.get(F.col("names"), 0).alias("hub"), F.explode("names").alias("node"))
-    edges_one = star.filter(F.col("hub") != F.col("node")).select(
-        F.col("node").alias("src"), F.col("hub").alias("dst"))
-    edges = edges_one.unionByName(edges_one.select(
-        F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = materialize(edges, "coauthor-edges")
-    labels = materialize(star.select(F.col("node")).distinct().select(
-        F.col("node"), F.col("node").alias("label")), "coauthor-labels")
-
-    while True:
-        via_edges = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                     .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nlabel")))
-        merged = (labels.join(via_edges, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        # Each distinct label is looked up once, however many nodes carry it.
-        next_label = merged.select(F.col("label").alias("lnode")).distinct().join(
-            merged.select(F.col("node").alias("_n"), F.col("label").alias("llabel")),
-            F.col("lnode") == F.col("_n")).select("lnode", "llabel")
-        jumped = (merged.join(next_label, F.col("label") == F.col("lnode"), "left")
-                  .select("node", F.least("label", F.coalesce("llabel", "label")).alias("label")))
-        jumped = materialize(jumped, "coauthor-labels")
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
+    star = names.select(F.get(F.col("names"), 0).alias("a"), F.explode("names").alias("b"))
+    labels = graph.components(star.select(F.col("b").alias("node")), star.filter("a != b"), "coauthors")
     sizes = labels.groupBy(F.col("label")).agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("author"), F.col("label").alias("component"),
@@ -212,6 +184,36 @@ def frequent_keywords(store: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select("keyword", "paper_count"))
 
 
+def rising_keywords(store: DataFrame, k: int = 10) -> DataFrame:
+    """Per year, the ``k`` keywords whose share of the year's papers grew most
+    since the year before, ties by keyword.
+
+    A keyword counts for its own year and, as the earlier count, for the year
+    after, so one aggregation gives both. Gains of a year share a denominator;
+    their whole numerators are compared, so rounding never decides. Years whose
+    preceding year has no papers are left out.
+    """
+    def with_year_before(rows, *keys):
+        counts = rows.groupBy("year", *keys).agg(_count())
+        both = F.array(F.struct("year", F.col("paper_count"), F.lit(0).cast("long").alias("previous_count")),
+                       F.struct((F.col("year") + 1).alias("year"), F.lit(0).cast("long").alias("paper_count"),
+                                F.col("paper_count").alias("previous_count")))
+        return counts.select(*keys, F.inline(both)).groupBy("year", *keys).agg(
+            F.sum("paper_count").alias("paper_count"), F.sum("previous_count").alias("previous_count"))
+
+    used = with_year_before(store.select("year", F.explode(F.array_distinct("keywords")).alias("keyword")), "keyword")
+    years = with_year_before(store.select("year")).filter("paper_count > 0 and previous_count > 0").select(
+        "year", F.col("paper_count").alias("_all"), F.col("previous_count").alias("_all_before"))
+    # Years have four digits, so their table is always small.
+    rows = used.join(F.broadcast(years), "year").withColumn(
+        "_rise", F.col("paper_count") * F.col("_all_before") - F.col("previous_count") * F.col("_all"))
+    best = Window.partitionBy("year").orderBy(F.desc("_rise"), "keyword")
+    return (rows.filter("_rise > 0").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("year", "rank", "keyword", "paper_count", "previous_count",
+                    (F.col("paper_count") / F.col("_all") - F.col("previous_count") / F.col("_all_before"))
+                    .alias("gain")))
+
+
 # ---------------------------------------------------------- input findings
 
 def content_digest(df: DataFrame, exclude: list[str]) -> "F.Column":
@@ -232,25 +234,26 @@ def duplicate_ids(records: DataFrame, key: str = "id", order: str = "src_order")
             .filter(F.col("records") >= 2))
 
 
-def running_max_before(df: DataFrame, key: str, order: str, value: str,
-                       block_size: int = 1 << 16) -> DataFrame:
-    """Add ``_prev_max``: the max of ``value`` over earlier rows of the same
-    key (by ``order``), null for a key's first row.
+def running_before(df: DataFrame, key: str, order: str, value: str, how: str = "max",
+                   block_size: int = 1 << 16) -> DataFrame:
+    """Add ``_before``: the max (or, with ``how="sum"``, the sum) of ``value``
+    over earlier rows of the same key (by ``order``), null for a key's first row.
 
     Rows are cut into blocks of ``order`` values, so no window sees more
-    than one block of a key: block maxima are aggregated, their prefix is a
-    window over blocks, and each row combines it with a running max inside
+    than one block of a key: block totals are aggregated, their prefix is a
+    window over blocks, and each row combines it with a running total inside
     its own block. A key with a third of all rows is spread over its blocks.
     """
+    total = {"max": F.max, "sum": F.sum}[how]
     blocked = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block_size)))
-    block_max = blocked.groupBy(key, "_blk").agg(F.max(value).alias("_bmax"))
+    blocks = blocked.groupBy(key, "_blk").agg(total(value).alias("_total"))
     w_blocks = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select(key, "_blk", F.max("_bmax").over(w_blocks).alias("_before"))
+    prefix = blocks.select(key, "_blk", total("_total").over(w_blocks).alias("_earlier"))
     w_rows = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    inner = blocked.withColumn("_inner", F.max(value).over(w_rows))
-    joined = inner.join(prefix, [key, "_blk"], "left")
-    prev = F.greatest(F.col("_inner"), F.col("_before"))
-    return joined.withColumn("_prev_max", prev).drop("_blk", "_inner", "_before")
+    joined = blocked.withColumn("_inner", total(value).over(w_rows)).join(prefix, [key, "_blk"], "left")
+    inner, earlier = F.col("_inner"), F.col("_earlier")
+    both = F.greatest(inner, earlier) if how == "max" else F.coalesce(inner + earlier, inner, earlier)
+    return joined.withColumn("_before", both).drop("_blk", "_inner", "_earlier")
 
 
 def out_of_order_revisions(feed_rows: DataFrame) -> DataFrame:
@@ -262,8 +265,8 @@ def out_of_order_revisions(feed_rows: DataFrame) -> DataFrame:
     lines = feed_rows.filter(F.col("id").isNotNull()).select(
         "line_id", F.col("id").alias("arxiv_id"),
         F.coalesce(F.size("versions"), F.lit(0)).cast("int").alias("nv"))
-    marked = running_max_before(lines, "arxiv_id", "line_id", "nv")
-    late = F.coalesce(F.col("nv") < F.col("_prev_max"), F.lit(False))
+    marked = running_before(lines, "arxiv_id", "line_id", "nv")
+    late = F.coalesce(F.col("nv") < F.col("_before"), F.lit(False))
     return (marked.groupBy("arxiv_id").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.count_if(late).cast("long").alias("late_lines"),

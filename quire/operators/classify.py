@@ -3,7 +3,8 @@ primary tag before the first '.') from its title and abstract, to tag
 records whose categories are missing.
 
 A Spark ML pipeline: word tokens (the same word rule as search), hashed
-term frequencies, IDF weights and multinomial naive Bayes. Training is a
+term frequencies, IDF weights scaled to unit length and complement naive
+Bayes, which copes with archives of very different sizes. Training is a
 distributed aggregation of per-class term weights, so it scales with the
 number of papers; the model holds one weight row per archive. Papers are
 split into training and held-out sets by a hash of the paper id, so the
@@ -16,9 +17,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import text
@@ -42,15 +43,16 @@ def holdout_flag(id_col: str = "id") -> "F.Column":
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(HOLDOUT_EVERY)) == 0
 
 
-def build_pipeline(smoothing: float = 1.0) -> Pipeline:
+def build_pipeline(smoothing: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="archive", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="doc", outputCol="words", pattern=text.WORD_PATTERN, gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
-        IDF(inputCol="tf", outputCol="features"),
+        IDF(inputCol="tf", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                   modelType="multinomial"),
+                   modelType="complement"),
     ])
 
 
@@ -114,3 +116,37 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
         F.sum("n").alias("n"),
         (F.sum("hits") / F.sum("n")).alias("accuracy"),
         (F.max("n") / F.sum("n")).alias("majority_accuracy"))
+
+
+def accuracy_after(docs: DataFrame, cutoff) -> DataFrame:
+    """How well archives of later papers are predicted from earlier ones.
+
+    ``docs`` has ``doc``, ``archive`` (null for untagged papers, which are left
+    out) and ``submitted``. The classifier learns from papers submitted before
+    ``cutoff`` and predicts all others. One row per archive found on any paper:
+    papers, predicted, correct, precision, recall and the overall accuracy; a
+    share of nothing is null. Without earlier papers nothing is predicted.
+    """
+    labelled = docs.filter(F.col("archive").isNotNull())
+    early = F.col("submitted") < F.lit(cutoff)
+    training, held_out = labelled.filter(early), labelled.filter(~early)
+    if training.isEmpty():
+        predicted = held_out.withColumn("predicted_archive", F.lit(None).cast("string"))
+    else:
+        predicted = ArchiveClassifier(build_pipeline().fit(training)).predict(held_out)
+    hit = F.coalesce(F.col("predicted_archive") == F.col("archive"), F.lit(False)).cast("long")
+    none = F.lit(0).cast("long")
+    # Each prediction counts once for its true and once for its predicted archive.
+    sides = predicted.select(F.inline(F.array(
+        F.struct("archive", F.lit(1).cast("long").alias("papers"), none.alias("predicted"), hit.alias("correct")),
+        F.struct(F.col("predicted_archive").alias("archive"), none.alias("papers"),
+                 F.lit(1).cast("long").alias("predicted"), none.alias("correct")))))
+    known = training.select("archive", none.alias("papers"), none.alias("predicted"), none.alias("correct"))
+    counts = sides.unionByName(known).filter(F.col("archive").isNotNull()).groupBy("archive").agg(
+        *[F.sum(c).alias(c) for c in ("papers", "predicted", "correct")])
+    # One row per archive: a short list, whatever the number of papers.
+    overall = Window.partitionBy()
+    return counts.select(
+        "archive", "papers", "predicted", "correct",
+        F.try_divide("correct", "predicted").alias("precision"), F.try_divide("correct", "papers").alias("recall"),
+        F.try_divide(F.sum("correct").over(overall), F.sum("papers").over(overall)).alias("accuracy"))

@@ -76,3 +76,26 @@ def delivery_quality(enriched: DataFrame, group_col: str, columns: list[str] | N
                      uniqueness.cast("double").alias("uniqueness"))
     score = (F.col("completeness") + F.col("validity") + F.col("uniqueness")) / 3
     return out.withColumn("quality_score", score.cast("double"))
+
+
+def missing_fields(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per column and ``year``, and per column over all years (year null): the
+    papers, how many have a null there and how many '' or an empty list.
+
+    One pass counts all columns per year; the totals add up those counts.
+    """
+    types = dict(df.dtypes)
+    cols = columns or df.columns
+
+    def empty(c):
+        if types[c] == "string":
+            return F.col(c) == ""
+        return F.size(c) == 0 if types[c].startswith("array") else F.lit(False)
+
+    counts = [F.struct(F.lit(c).alias("field"), F.count(F.lit(1)).alias("papers"),
+                       F.count_if(F.col(c).isNull()).alias("nulls"),
+                       F.count_if(empty(c)).alias("empties")) for c in cols]
+    per_year = df.groupBy("year").agg(F.array(*counts).alias("counts")).select("year", F.inline("counts"))
+    sums = [F.sum(c).alias(c) for c in ("papers", "nulls", "empties")]
+    return per_year.groupingSets([["field", "year"], ["field"]], "field", "year").agg(*sums).select(
+        "field", "year", "papers", "nulls", "empties")

@@ -28,16 +28,21 @@ def last_per_key(df: DataFrame, key: str = "arxiv_id", order: str = "src_order",
     return df.groupBy(key).agg(winner).select(key, *[F.col("_w")[c].alias(c) for c in cols])
 
 
+def latest_papers(records: DataFrame, *columns: str) -> DataFrame:
+    """The last valid record per paper id, normalised (by default all columns)."""
+    valid = papers.normalize_papers(records).filter(papers.reject_reason().isNull())
+    if columns:
+        valid = valid.select("arxiv_id", "src_order", *columns)
+    return last_per_key(valid, "arxiv_id", "src_order")
+
+
 def load_paper_store(records: DataFrame, as_of=None) -> DataFrame:
     """Store rows of a whole snapshot: valid records only, last per id.
 
     Deduplication runs on the normalised rows, so enrichment (the costly part)
     runs once per stored paper after the shuffle instead of once per record.
     """
-    normalized = papers.normalize_papers(records)
-    valid = normalized.filter(papers.reject_reason().isNull())
-    latest = last_per_key(valid, "arxiv_id", "src_order")
-    return latest.select(F.col("src_order"), *papers.enriched_columns(as_of))
+    return latest_papers(records).select(F.col("src_order"), *papers.enriched_columns(as_of))
 
 
 def upsert(store: DataFrame, batch: DataFrame, key: str = "arxiv_id",

@@ -8,6 +8,8 @@ folder and returns a DataFrame; parameters have the collector's defaults.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,6 +182,16 @@ def primary_archive_classifier_job(spark, data_dir):
     return classify.classify_archives(with_text.fillna("", ["categories"]).select(*papers.normalized_columns()))
 
 
+def archive_classifier_accuracy_job(spark, data_dir, cutoff=dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)):
+    """Learn archives from the topic papers submitted before ``cutoff`` and
+    measure the predictions for the later ones."""
+    topic_papers = tables.read_table(spark, data_dir, "topic_papers")
+    tag = text.primary_category(text.split_categories("categories"))
+    return classify.accuracy_after(topic_papers.select(
+        "submitted", F.concat_ws(" ", "title", "abstract").alias("doc"),
+        F.when(tag != "", text.archive(tag)).alias("archive")), cutoff)
+
+
 def enrich_papers_job(spark, data_dir, as_of=None):
     return papers.enrich_records(_records(spark, data_dir), as_of)
 

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire import schemas
 from quire import session as qs
-from quire.operators import analytics, papers, search, store
+from quire.operators import analytics, identities, papers, quality, search, store
 from quire.sources import fs, tables
 
 #: Example search text, the most frequent request in the search log.
@@ -164,6 +165,19 @@ def approx_top_keywords_job(spark, data_dir):
     return analytics.frequent_keywords(read_store(spark, data_dir), 0.01)
 
 
+def rising_keywords_job(spark, data_dir, k: int = 10):
+    return analytics.rising_keywords(read_store(spark, data_dir), k)
+
+
+def missing_fields_job(spark, data_dir):
+    return quality.missing_fields(read_store(spark, data_dir), schemas.ENRICHED_COLUMNS)
+
+
+def author_identities_job(spark, data_dir):
+    return identities.author_identities(
+        store.latest_papers(tables.read_records(spark, data_dir), "authors_parsed"))
+
+
 def upsert_papers_job(spark, data_dir, as_of=None):
     """Upsert of the later half of the snapshot onto a store of the earlier
     half (split at the median position); equals loading the whole snapshot."""
