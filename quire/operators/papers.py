@@ -3,7 +3,7 @@ validation and enrichment.
 
 Each operator maps a DataFrame to a DataFrame with row-local expressions, so
 a chain of them compiles into one stage without an exchange; only the
-ordered limit of :func:`collect_papers` needs one.
+ordered limit (:func:`first_in_order`) needs one, for its keys.
 """
 
 from __future__ import annotations
@@ -64,10 +64,20 @@ def filter_year(records: DataFrame, year: int | None) -> DataFrame:
     return records.filter(year_predicate(year))
 
 
+def first_in_order(records: DataFrame, n: int, order_col: str) -> DataFrame:
+    """The ``n`` records with the smallest (unique) order key.
+
+    Only the keys are sorted, to find the last one wanted; whole records are
+    then filtered where they are, so a large ``n`` gathers none of them.
+    """
+    keys = records.select(order_col).orderBy(order_col).limit(max(int(n), 0))
+    last = keys.agg(F.max(order_col).alias("_last"))
+    return records.join(F.broadcast(last), F.col(order_col) <= F.col("_last")).drop("_last")
+
+
 def first_n(records: DataFrame, n: int, order_col: str = "src_order") -> DataFrame:
     """The ``n`` usable records with the smallest order key (file order)."""
-    usable = records.filter(usable_predicate())
-    return usable.orderBy(order_col).limit(max(int(n), 0))
+    return first_in_order(records.filter(usable_predicate()), n, order_col)
 
 
 # ----------------------------------------------------------- normalisation
@@ -99,17 +109,16 @@ def normalize_papers(records: DataFrame, key_col: str = "src_order") -> DataFram
 
 
 def collect_papers(records: DataFrame, category=None, keyword=None, year=None,
-                   limit: int = 1000, key_col: str = "src_order") -> DataFrame:
-    """The first ``limit`` usable records in file order that pass the
-    category, keyword and year filters, normalised.
+                   limit: int | None = 1000, key_col: str = "src_order") -> DataFrame:
+    """The first ``limit`` (None: all) usable records in file order that pass
+    the category, keyword and year filters, normalised.
 
-    The filters are plain column predicates, so they reach the Parquet scan;
-    the ordered limit is planned as a per-partition top-N plus one merge.
+    The filters are plain column predicates, so they reach the Parquet scan.
     """
     selected = records.filter(
         usable_predicate() & category_predicate(category)
         & keyword_predicate(keyword) & year_predicate(year))
-    top = selected.orderBy(key_col).limit(max(int(limit), 0))
+    top = selected if limit is None else first_in_order(selected, limit, key_col)
     return top.select(*normalized_columns(key_col))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.operators import papers, quality, search, store
-from quire.sources import exports, fs
+from quire.sources import exports, fs, jsonl
 
 
 @dataclass
@@ -70,10 +70,11 @@ def read_run_log(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_LOG_SCHEMA).parquet(f"{root.rstrip('/')}/run_log")
 
 
-def run_collection(spark: SparkSession, records: DataFrame, root: str, category=None, year=None,
-                   keyword=None, limit: int = 1000, as_of=None, publish_target: str | None = None,
+def run_collection(spark: SparkSession, records: DataFrame | str, root: str, category=None, year=None,
+                   keyword=None, limit: int | None = 1000, as_of=None, publish_target: str | None = None,
                    batch_id: str | None = None) -> RunResult:
-    """Run one collection batch over raw records; see the module docs.
+    """Run one collection batch over raw records, or over the JSON Lines files
+    of a folder when ``records`` is a path; see the module docs.
 
     Returns the enriched rows (with ``src_order``) read back from the run's
     written table. A run that selects nothing writes nothing and records no
@@ -86,6 +87,8 @@ def run_collection(spark: SparkSession, records: DataFrame, root: str, category=
     result = RunResult(batch_id, None)
 
     try:
+        if isinstance(records, str):
+            records = jsonl.read_record_files(spark, records)
         selected = papers.collect_papers(records, category, keyword, year, limit)
         if selected.isEmpty():
             return result
@@ -136,3 +139,13 @@ def run_collection(spark: SparkSession, records: DataFrame, root: str, category=
         _append_run(spark, root, (batch_id, start, end, time.monotonic() - started,
                                   0, False, category, year, keyword, limit))
         raise
+
+
+def collect_files(spark: SparkSession, folder: str, root: str, limit: int | None = None, **options) -> RunResult:
+    """Run a collection over the JSON Lines files of a folder. The result's rows
+    name the file (``delivery``) and line (``line_no``) of each paper."""
+    result = run_collection(spark, folder, root, limit=limit, **options)
+    if result.rows is not None:
+        places = jsonl.read_jsonl_files(spark, folder).select(F.col("line_id").alias("src_order"), "delivery", "line_no")
+        result.rows = result.rows.join(places, "src_order").select("delivery", "line_no", *schemas.ENRICHED_COLUMNS)
+    return result

@@ -11,11 +11,14 @@ JSON null gives a variant null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions import text
+from quire.operators.sizing import broadcast_if_small
+from quire.sources import fs
+from quire.sources.tables import materialize
 
 #: Raw keys a paper object may carry, with the column each maps to.
 RAW_KEYS = {
@@ -114,23 +117,54 @@ def scan_jsonl(lines: DataFrame, key_col: str = "line_id", value_col: str = "val
     return out.select(key_col, *order)
 
 
+def number_lines(lines: DataFrame, *order: str) -> DataFrame:
+    """Number the lines of text files that were read in pieces.
+
+    ``lines`` has ``delivery`` (the file) and ``block`` (where the piece of the
+    file starts), directly above the scan. Adds ``line_no``, the 1-based position
+    in the file, and ``line_id``, the position over all files, which follow each
+    other by the ``order`` columns and then by name. Only a table with one row per
+    piece is sorted, so the length of a file doesn't matter.
+    """
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    pieces = materialize(rows.groupBy(*order, "delivery", "block").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+            *order, "delivery", "block", "_first", "_lines"), "file-pieces")
+
+    def earlier(window):
+        return F.coalesce(F.sum("_lines").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    starts = pieces.select("delivery", "block", "_first",
+                           earlier(Window.orderBy(*order, "delivery", "block")).alias("_all"),
+                           earlier(Window.partitionBy("delivery").orderBy("block")).alias("_in_file"))
+    position = F.col("_row") - F.col("_first") + 1
+    return (rows.join(broadcast_if_small(starts, 1_000_000), ["delivery", "block"])
+            .withColumn("line_id", F.col("_all") + position).withColumn("line_no", F.col("_in_file") + position)
+            .drop("block", "_row", "_first", "_all", "_in_file"))
+
+
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON Lines files with their file and a row key.
+    """Lines of the JSON Lines files under a folder: ``delivery`` (the file's
+    name below the folder), ``line_no``, ``line_id`` and ``value``.
 
-    Fails with a clear error when the path does not exist. The key is
-    ordered within a file, since ``monotonically_increasing_id`` is taken
-    directly above the scan.
+    Files count in the order of their names. A missing folder raises
+    FileNotFoundError.
     """
-    try:
-        lines = spark.read.text(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise FileNotFoundError(f"JSON Lines input not found: {path}") from exc
-        raise
-    return lines.select(
-        F.col("_metadata.file_path").alias("delivery"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value"))
+    if not fs.exists(spark, path):
+        raise FileNotFoundError(f"JSON Lines input not found: {path}")
+    root = fs.full_path(spark, path)
+    name = F.substring(F.col("_metadata.file_path"), len(root) + 2, 1 << 30)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.when(name == "", F.col("_metadata.file_name")).otherwise(name).alias("delivery"),
+        F.col("_metadata.file_block_start").alias("block"), "value")
+    return number_lines(lines)
+
+
+def read_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw records of the JSON Lines files under a folder, in file order
+    (``src_order``), without the lines that hold no usable paper."""
+    records = feed_records(read_jsonl_files(spark, path))
+    return records.filter(F.col("reason").isNull()).drop("reason").withColumnRenamed("line_id", "src_order")
 
 
 def skip_malformed(lines: DataFrame, key_col: str = "line_id", value_col: str = "value") -> DataFrame:
