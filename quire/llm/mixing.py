@@ -27,9 +27,9 @@ def topic_of(text: Column) -> Column:
 
 def rake(totals: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 10_000) -> np.ndarray:
     """Factors that give the array ``totals`` the share ``targets[d]`` along
-    each axis ``d``. Where empty combinations make the targets impossible, the
-    factors are those of the last round."""
-    fitted = totals / max(totals.sum(), 1e-300)
+    each axis ``d``. Where the targets contradict each other, the last round is
+    mixed with a tenth of the present shares, so that no combination vanishes."""
+    present = fitted = totals / max(totals.sum(), 1e-300)
     for _ in range(rounds):
         worst = 0.0
         for axis, target in enumerate(targets):
@@ -39,15 +39,14 @@ def rake(totals: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
             fitted = fitted * factor.reshape([-1 if i == axis else 1 for i in range(fitted.ndim)])
         if worst < tolerance:
             break
+    else:
+        wanted = np.ones_like(totals, dtype=bool)
+        for axis, target in enumerate(targets):
+            wanted &= (target > 0).reshape([-1 if i == axis else 1 for i in range(totals.ndim)])
+        fitted = np.where(wanted, 0.9 * fitted + 0.1 * present, 0)
     return np.divide(fitted, totals, out=np.zeros_like(fitted), where=totals > 0)
 
 
-def tempered(shares: dict[str, float], power: float) -> dict[str, float]:
-    """Shares raised to a power and scaled to 1: below 1, small ones gain."""
-    raised = {k: v ** power for k, v in shares.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
-
-
 def _rated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
            power: float = 0.9, least_share: float = 0.01, seed: int = 17) -> DataFrame:
     """Every document as a struct ``doc``, with what mixing says of it."""
@@ -69,12 +68,14 @@ def _rated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
     totals = np.zeros([len(v) for v in values.values()])
     place = tuple(table[k].map(values[k].index).to_numpy(int) for k in dims)
     totals[place] = table.tokens.astype(float)
+    # Shares tempered together can always be reached together.
+    tempered = np.where(totals > 0, totals / total, 0) ** power
     wanted = []
     for axis, k in enumerate(dims):
-        present = totals.sum(axis=tuple(i for i in range(3) if i != axis)) / total
-        goal = (targets or {}).get(k) or tempered(dict(zip(values[k], present)), power)
-        goal = np.array([goal.get(v, 0.0) for v in values[k]]) * (present > 0)
-        wanted.append(goal / goal.sum() if goal.sum() else present)
+        shares = tempered.sum(axis=tuple(i for i in range(3) if i != axis))
+        goal = np.array([(targets or {}).get(k, {}).get(v, 0.0) for v in values[k]]) * (shares > 0)
+        goal = goal if goal.sum() else shares
+        wanted.append(goal / max(goal.sum(), 1e-300))
     factors = rake(totals, wanted)
     table["mix_probability"] = (factors / max(factors.max(initial=0), 1e-300))[place]
     table.loc[table.tokens == 0, "mix_probability"] = 1.0
@@ -94,8 +95,8 @@ def mixing_probabilities(docs: DataFrame, **options) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; other columns
     are ignored. Options: ``targets`` maps ``source``, ``lang`` and ``topic`` to
-    the wanted share of tokens of each value; for a missing dimension, its
-    present shares are tempered by ``power``. Values below ``least_share`` of all
+    the wanted share of tokens of each value; a missing dimension gets its shares
+    in the table of all combinations, tempered by ``power``. Values below ``least_share`` of all
     tokens count as one category, so a dimension has at most ``1 / least_share``
     of them and the table of combinations is small at any corpus size.
 

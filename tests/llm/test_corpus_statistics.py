@@ -76,6 +76,13 @@ def test_mixing_meets_targets_and_keeps_columns(spark):
     assert count["small"] == 2000 and abs(count["big"] - 2000) < 200
 
 
+@pytest.mark.parametrize("targets", [None, {"source": {"a": 0.7, "b": 0.3}, "lang": {"en": 0.5, "fr": 0.25, "de": 0.25}}])
+def test_mixing_keeps_some_of_every_combination(spark, targets):
+    linked = [("a", "en")] * 60 + [("b", "fr")] * 20 + [("b", "de")] * 19 + [("b", "en")]
+    docs = spark.createDataFrame([(i, "one two three", *x) for i, x in enumerate(linked)], "doc_id long, text string, source string, lang string")
+    assert mixing.mixing_probabilities(docs, targets=targets).agg(F.min("probability")).first()[0] > 0.02
+
+
 def test_mixing_of_odd_rows(spark, docs):
     rated = mixing.mixing_probabilities(docs.unionByName(docs))
     assert rated.count() == 2 * len(TEXTS)
