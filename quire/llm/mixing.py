@@ -1,23 +1,21 @@
 """Sampling of documents towards target shares of sources, languages and topics.
 
-Token totals of every combination of categories are raked by iterative
-proportional fitting until each dimension has its target shares; the resulting
-weights, scaled to at most 1, are the probabilities with which documents stay.
+The shares of all combinations of categories are tempered, so that small ones
+gain. Where target shares are given, the tempered table is raked to them by
+iterative proportional fitting. The resulting weights, scaled to at most 1, are
+the probabilities with which documents stay.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.sizing import broadcast_if_small
 from quire.sources.tables import materialize
 
 
-OTHER = "(other)"
-
-
 def topic_of(text: Column) -> Column:
     """A coarse topic from what a text mentions: legal, technical, contact or prose."""
     return (F.when(text.rlike("[Ll]icen[cs]e|[Cc]opyright"), "legal")
@@ -47,46 +45,65 @@ def rake(totals: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9,
     return np.divide(fitted, totals, out=np.zeros_like(fitted), where=totals > 0)
 
 
-def _rated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None,
+def _tempered(cells: DataFrame, power: float, least_share: float) -> Column:
+    """The rate at which documents of a combination with ``tokens`` stay, so that
+    the combinations' shares are raised to ``power``. The smallest ones, which hold
+    up to ``least_share`` of all tokens together, stay whole."""
+    size = F.floor(8 * F.log2("tokens"))
+    sizes = cells.filter("tokens > 0").groupBy(size.alias("size")).agg(F.sum("tokens").alias("held"), F.min("tokens").alias("least"))
+    sizes = sorted(sizes.collect())  # at most 8 rows for each doubling
+    held, whole = 0, 1
+    for _, tokens, whole in sizes:
+        held += tokens
+        if held > least_share * sum(r["held"] for r in sizes):
+            break
+    return F.pow(F.greatest(F.col("tokens") / F.lit(float(whole)), F.lit(1.0)), F.lit(power - 1))
+
+
+def _aimed(cells: DataFrame, targets: dict[str, dict[str | None, float]]) -> DataFrame:
+    """``cells`` with ``rate`` changed so that the values in ``targets`` get their
+    shares. Only combinations of these values come to the driver."""
+    spark, dims = cells.sparkSession, list(targets)
+    for k in dims:
+        goals = spark.createDataFrame([(v, float(x)) for v, x in targets[k].items() if x > 0], f"value string, goal_{k} double")
+        cells = cells.join(goals, F.col(k).eqNullSafe(F.col("value")), "left").drop("value")
+    aimed = cells.filter(" and ".join(f"goal_{k} is not null" for k in dims) + " and tokens > 0")
+    table = aimed.groupBy(*dims).agg(F.sum(F.col("tokens") * F.col("rate")).alias("tokens"), *(F.first(f"goal_{k}").alias(f"goal_{k}") for k in dims)).collect()
+    values = {k: {v: i for i, v in enumerate(dict.fromkeys(r[k] for r in table))} for k in dims}
+    totals = np.zeros([len(v) for v in values.values()])
+    wanted = [np.zeros(len(v)) for v in values.values()]
+    places = [tuple(values[k][r[k]] for k in dims) for r in table]
+    for place, r in zip(places, table):
+        totals[place] = r["tokens"]
+        for goal, i, k in zip(wanted, place, dims):
+            goal[i] = r[f"goal_{k}"]
+    if not table:  # no document has the values
+        return cells
+    factors = rake(totals, [goal / goal.sum() for goal in wanted])
+    rows = [(*(r[k] for k in dims), float(factors[place] / factors.max())) for place, r in zip(places, table)]
+    found = spark.createDataFrame(rows, ", ".join(f"to_{k} string" for k in dims) + ", factor double")
+    same = [F.col(k).eqNullSafe(F.col(f"to_{k}")) for k in dims]
+    return cells.join(found, same, "left").withColumn("rate", F.col("rate") * F.coalesce("factor", F.lit(0.0)))
+
+
+def _rated(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None,
            power: float = 0.9, least_share: float = 0.01, seed: int = 17) -> DataFrame:
     """Every document as a struct ``doc``, with what mixing says of it."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.size(F.filter(F.split(text, "[ \\t-\\r]+"), lambda w: w != "")).cast("long")
     dims = {"source": F.col("source").cast("string"), "lang": F.col("lang").cast("string"), "topic": topic_of(text)}
-    dims = {k: F.coalesce(v, F.lit(OTHER)) for k, v in dims.items()}
     cells = materialize(docs.select(words.alias("tokens"), *(v.alias(k) for k, v in dims.items()))
                         .groupBy(*dims).agg(F.sum("tokens").alias("tokens")), "cells")
-    total = max(cells.agg(F.sum("tokens")).first()[0] or 0, 1)
-    named = {k: {r[0]: r[1] / total for r in cells.groupBy(k).agg(F.sum("tokens").alias("t"))
-                 .filter(F.col("t") >= least_share * total).collect()} for k in dims}
-
-    def category(k: str, value: Column) -> Column:
-        return F.when(value.isin(list(named[k])), value).otherwise(OTHER) if named[k] else F.lit(OTHER)
+    rates = cells.withColumn("rate", _tempered(cells, power, least_share))
+    targets = {k: v for k, v in (targets or {}).items() if v}
+    if targets:
+        rates = _aimed(rates, targets)
+    rates = materialize(rates.select(*(F.col(k).alias(f"_mix_{k}") for k in dims),
+                                     F.when(F.col("tokens") > 0, F.col("rate")).otherwise(1.0).alias("mix_probability")), "rates")
 
-    table = cells.groupBy(*(category(k, F.col(k)).alias(k) for k in dims)).agg(F.sum("tokens").alias("tokens")).toPandas()
-    values = {k: sorted(set(table[k])) for k in dims}
-    totals = np.zeros([len(v) for v in values.values()])
-    place = tuple(table[k].map(values[k].index).to_numpy(int) for k in dims)
-    totals[place] = table.tokens.astype(float)
-    # Shares tempered together can always be reached together.
-    tempered = np.where(totals > 0, totals / total, 0) ** power
-    wanted = []
-    for axis, k in enumerate(dims):
-        shares = tempered.sum(axis=tuple(i for i in range(3) if i != axis))
-        goal = np.array([(targets or {}).get(k, {}).get(v, 0.0) for v in values[k]]) * (shares > 0)
-        goal = goal if goal.sum() else shares
-        wanted.append(goal / max(goal.sum(), 1e-300))
-    factors = rake(totals, wanted)
-    table["mix_probability"] = (factors / max(factors.max(initial=0), 1e-300))[place]
-    table.loc[table.tokens == 0, "mix_probability"] = 1.0
-
-    spark = docs.sparkSession
-    rates = spark.createDataFrame(pd.DataFrame({f"_mix_{k}": table[k].astype(str) for k in dims} | {"mix_probability": table.mix_probability}),
-                                  "_mix_source string, _mix_lang string, _mix_topic string, mix_probability double")
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (docs.select(F.struct("*").alias("doc"), draw.alias("draw"), words.alias("tokens"), dims["topic"].alias("topic"),
-                        *(category(k, v).alias(f"_mix_{k}") for k, v in dims.items()))
-            .join(F.broadcast(rates), [f"_mix_{k}" for k in dims])
+    rated = docs.select(F.struct("*").alias("doc"), draw.alias("draw"), words.alias("tokens"), *(v.alias(k) for k, v in dims.items()))
+    return (rated.join(broadcast_if_small(rates, 100_000), [F.col(k).eqNullSafe(F.col(f"_mix_{k}")) for k in dims])
             .select("doc", "tokens", "topic", "mix_probability", (F.col("draw") < F.col("mix_probability")).alias("kept")))
 
 
@@ -94,11 +111,14 @@ def mixing_probabilities(docs: DataFrame, **options) -> DataFrame:
     """``doc_id, source, lang, topic, tokens, probability, kept`` of every row.
 
     ``docs`` needs ``doc_id``, ``text``, ``source`` and ``lang``; other columns
-    are ignored. Options: ``targets`` maps ``source``, ``lang`` and ``topic`` to
-    the wanted share of tokens of each value; a missing dimension gets its shares
-    in the table of all combinations, tempered by ``power``. Values below ``least_share`` of all
-    tokens count as one category, so a dimension has at most ``1 / least_share``
-    of them and the table of combinations is small at any corpus size.
+    are ignored. The shares of all combinations of source, language and topic are
+    tempered by ``power``. As no document is repeated, the smallest combinations,
+    up to ``least_share`` of all tokens together, can't grow as far as the rest
+    and stay whole.
+
+    The option ``targets`` maps ``source``, ``lang`` and ``topic`` to the wanted
+    share of tokens of each value, however small or many they are; values that a
+    given dimension leaves out are dropped. Targets that no document has are ignored.
 
     Tokens are white-space words. A null source or language is a value of its
     own. A null or empty text has no tokens and follows its combination. Whether

@@ -83,6 +83,22 @@ def test_mixing_keeps_some_of_every_combination(spark, targets):
     assert mixing.mixing_probabilities(docs, targets=targets).agg(F.min("probability")).first()[0] > 0.02
 
 
+def test_mixing_weighs_small_sources_one_by_one(spark):
+    rows = [(i, "one two three", f"s{i % 200}" if i % 200 else None, "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    rated = mixing.mixing_probabilities(docs, targets={"source": {None: 0.2, "s1": 0.4, "s2": 0.4}})
+    found = {r["source"]: r["p"] for r in rated.groupBy("source").agg(F.max("probability").alias("p")).collect()}
+    assert (found.pop(None), found.pop("s1"), found.pop("s2")) == pytest.approx((0.5, 1, 1)) and set(found.values()) == {0.0}
+
+
+def test_tempering_tells_small_sources_apart(spark):
+    rows = [(i, "one two three", f"s{i % 150 if i % 2 else i % 300}", "en") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    rated = mixing.mixing_probabilities(docs).groupBy("source").agg(F.sum("tokens").alias("n"), F.max("probability").alias("p")).collect()
+    least = min(r["n"] for r in rated)
+    assert len({r["n"] for r in rated}) > 1 and all(r["p"] == pytest.approx((r["n"] / least) ** -0.1) for r in rated)
+
+
 def test_mixing_of_odd_rows(spark, docs):
     rated = mixing.mixing_probabilities(docs.unionByName(docs))
     assert rated.count() == 2 * len(TEXTS)
