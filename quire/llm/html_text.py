@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped into lines, one for each block of the page. The text lengths
-of a few neighbouring lines are summed; where these sums surge, the main text
-begins, and where they dive to nothing, it ends. Lines of menus, adverts, forms
-and the like have no length. On a page that marks its article, neither do the
-lines outside it.
+Markup is stripped into lines, one for each block of the page; where blocks close
+and open between two texts, or something was left out, there are empty lines. The
+text lengths of a few neighbouring lines are summed; where these sums dive to
+nothing, a stretch of text ends, and where they surge, the stretch is main text.
+Lines of menus, adverts, forms and the like have no length. On a page that marks
+its article or main part, neither do the lines outside it, and an article is whole.
 """
 
 from __future__ import annotations
@@ -36,18 +37,23 @@ HEADINGS = {"h1", "h2"}
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text, inside an article?, heading?]`` for each line; a
-    dropped element leaves a line whose text is None."""
+    """Collects ``[text, part, heading?]`` for each line; the part is 2 inside an
+    article, 1 elsewhere in the main part and 0 outside. A dropped element leaves
+    as many empty lines as it has blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [["", False, False]]
-        self.articles = 0
+        self.lines: list[list] = [["", 0, False]]
+        self.opened = {"article": 0, "main": 0}
         self.dropping: str | None = None
         self.depth = 0
 
+    @property
+    def articles(self) -> int:
+        return sum(self.opened.values())
+
     def _new_line(self, tag: str = "") -> None:
-        self.lines.append(["", self.articles > 0, tag in HEADINGS])
+        self.lines.append(["", 2 if self.opened["article"] else min(self.opened["main"], 1), tag in HEADINGS])
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED_ELEMENTS or tag == "header" and not self.articles:
@@ -63,11 +69,13 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropping:
             self.depth += tag == self.dropping
+            if tag not in INLINE:
+                self._new_line()
         elif tag not in VOID and self._dropped(tag, attrs):
             self.dropping, self.depth = tag, 1
-            self.lines.append([None, False, False])
         else:
-            self.articles += tag in ARTICLE
+            if tag in ARTICLE:
+                self.opened[tag] += 1
             if tag not in INLINE:
                 self._new_line(tag)
 
@@ -80,14 +88,16 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.dropping:
             self.depth -= tag == self.dropping
-            if self.depth and not (tag in ARTICLE and self.articles):
+            if self.depth and not self.opened.get(tag):
                 return
             closed, self.dropping = self.dropping, None
-            self._new_line()
+            if self.lines[-1][0]:
+                self._new_line()
             if tag == closed:
                 return
-        if tag in ARTICLE and self.articles:
-            self.articles -= 1
+        if tag in ARTICLE and self.opened[tag]:
+            self.opened[tag] -= 1
+            self._new_line()
         if tag not in INLINE:
             self._new_line()
 
@@ -101,22 +111,23 @@ def _words(attrs: dict[str, str | None]) -> set[str]:
 
 
 def text_between_surge_and_dive(lengths: list[int], window: int = 3, surge: int = 80) -> tuple[int, int]:
-    """First line and end of the run of lines with most text.
+    """First line and end of the main text.
 
-    A run begins where the text of ``window`` lines reaches ``surge`` characters
-    and ends where ``window`` lines have none. If no lines reach ``surge``, the
-    fullest window's text is enough to begin one.
+    A stretch of text ends where ``window`` lines have none. The main text goes
+    from the first to the last stretch in which the text of ``window`` lines
+    reaches ``surge`` characters; the stretch with most text always counts.
     """
+    stretches, begin = [], None
     sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    surge = min(surge, max(sums, default=0))
-    best, begin = (0, 0, 0), None
     for i, total in enumerate([*sums, 0]):
-        if begin is None and total >= surge > 0:
+        if begin is None and total:
             begin = i
-        elif begin is not None and total == 0:
-            best = max(best, (sum(lengths[begin:i]), -begin, i))
+        elif begin is not None and not total:
+            stretches.append((sum(lengths[begin:i]), begin, i))
             begin = None
-    return -best[1], best[2]
+    fullest = max(stretches, default=None)
+    main = [x for x in stretches if x == fullest or max(sums[x[1]:x[2]]) >= surge]
+    return (main[0][1], main[-1][2]) if main else (0, 0)
 
 
 def main_text(html: str | None, window: int = 3) -> str:
@@ -125,16 +136,17 @@ def main_text(html: str | None, window: int = 3) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    marked = any(inside and text and not text.isspace() for text, inside, _ in parser.lines)
-    lines: list[tuple[str, bool]] = []
-    for text, inside, heading in parser.lines:
-        text = None if text is None or marked and not inside else " ".join(text.split())
-        if text or text is None and (not lines or lines[-1][0]):  # neighbouring gaps are one
-            lines.append((text or "", heading))
-    begin, end = text_between_surge_and_dive([len(text) for text, _ in lines], window, 1 if marked else 80)
-    # A title and short lines after it stand before the surge of a page's text.
-    titles = [i for i in range(max(0, begin - window), begin) if lines[i][1]]
-    return " ".join(text for text, _ in lines[min([begin, *titles]):end] if text)
+    lines = [(" ".join(text.split()), part, heading) for text, part, heading in parser.lines]
+    if any(text and part for text, part, _ in lines):
+        lines = [(text if part else "", part, heading) for text, part, heading in lines]
+    begin, end = text_between_surge_and_dive([len(text) for text, _, _ in lines], window)
+    article = [i for i, (text, part, _) in enumerate(lines) if text and part == 2]
+    if article:
+        begin, end = min(begin, article[0]), max(end, article[-1] + 1)
+    # A title and short lines after it may stand apart before the text.
+    before = [i for i in range(begin) if lines[i][0]][-window:]
+    titles = [i for i in before if lines[i][2]]
+    return " ".join(text for text, _, _ in lines[min([begin, *titles]):end] if text)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

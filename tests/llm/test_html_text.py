@@ -15,6 +15,13 @@ SURROUND = ("<html><head><title>T</title><style>p > a</style><script>var a='</p>
     (SURROUND.format("<article><h1>Title</h1><p>a<b>b</b>\n c&amp;d</p><div class='ad'>x</div><aside>y</aside><form>z</form><p>Sh.</p></article>"), "Title ab c&d Sh."),
     (SURROUND.format("<main><article><p>One<p>Two<br>Three</article><div class=share>Share</div></main>"), "One Two Three"),
     (SURROUND.format(f"<div><h1>Title</h1><p>Short.</p><p>{LONG}</p><!-- <p>gone</p> --><p>End.</p></div>"), f"Title Short. {LONG}End."),
+    (f"<div><p>{LONG}</p><p>End.</p></div><div><ul><li>Privacy</li><li>Terms</li></ul></div>", f"{LONG}End."),
+    (f"<main><div><p>{LONG}</p><p>End.</p></div><div><ul><li>Tell a friend</li></ul></div></main>", f"{LONG}End."),
+    (f"<div><p>{LONG}</p></div><nav><ul><li>a</li><li>b</li></ul></nav><p>All rights reserved</p>", LONG.strip()),
+    (f"<div><section><p>{LONG}</p></section><section><h2>Next</h2><p>{LONG}</p></section></div>", f"{LONG}Next {LONG}".strip()),
+    ("<div>" + "".join(f"<p>{c * 20}</p>" for c in "abc") + "".join(f"<p>{c * 25}</p>" for c in "def") + "</div>",
+     " ".join([c * 20 for c in "abc"] + [c * 25 for c in "def"])),
+    (f"<div><p>One.</p><p>Two.</p><p>Three.</p><p>Four.</p><p>{LONG}</p></div>", f"One. Two. Three. Four. {LONG}".strip()),
     ("<article><p>cut off in the mid", "cut off in the mid"), ("<article>x" + "<p>w" * 20000, "x" + " w" * 20000),
 ])
 def test_main_text(html, text):
