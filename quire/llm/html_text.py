@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, roles and class or id words of what surrounds an article.
+#: Elements, roles and words in class names or ids of what surrounds an article.
 DROPPED_ELEMENTS = set("aside button canvas datalist dialog footer form head iframe math menu nav noscript object script "
                        "select style svg template textarea title".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 DROPPED_WORDS = set("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie "
                     "cookies disqus login menu modal nav navbar navigation newsletter notice pagination popup promo related "
                     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say no more of a class than where or what kind of part it is.
+PLAIN_WORDS = set("area articles bar block body bottom box button buttons container content form global icons inner item items "
+                  "left link links list main media outer page post posts primary right row secondary section "
+                  "site slot stories text top unit wp wrap wrapper".split())
 #: These surround a page, but may also hold the title or end of an article.
 PAGE_WORDS = set("banner footer header masthead".split())
 ARTICLE = {"article", "main"}
@@ -59,10 +63,12 @@ class _Lines(HTMLParser):
         if tag in DROPPED_ELEMENTS or tag == "header" and not self.articles:
             return True
         if tag in ARTICLE or tag in ("html", "body"):
-            return tag == "article" and "comment" in _words(dict(attrs))
+            return tag == "article" and any(re.fullmatch(r"comment([-_]?\d+)?", name) for name in _names(dict(attrs), "class", "id"))
         given = dict(attrs)
-        words = _words(given)
-        return bool(words & DROPPED_WORDS or not self.articles and words & PAGE_WORDS
+        # Ids of headings and of an article's parts are often made from titles.
+        names = _names(given, "class") if self.articles or re.fullmatch("h[1-6]", tag) else _names(given, "class", "id")
+        marks = DROPPED_WORDS if self.articles else DROPPED_WORDS | PAGE_WORDS
+        return bool(any(_marked(name, marks) for name in names)
                     or given.get("role") in DROPPED_ROLES or "hidden" in given or given.get("aria-hidden") == "true"
                     or re.search(r"display\s*:\s*none", given.get("style") or ""))
 
@@ -106,8 +112,14 @@ class _Lines(HTMLParser):
             self.lines[-1][0] += data
 
 
-def _words(attrs: dict[str, str | None]) -> set[str]:
-    return set(re.findall("[a-z]+", f"{attrs.get('class')} {attrs.get('id')}".lower()))
+def _names(attrs: dict[str, str | None], *keys: str) -> list[str]:
+    return [name for key in keys for name in (attrs.get(key) or "").lower().split()]
+
+
+def _marked(name: str, marks: set[str]) -> bool:
+    """Whether a whole class name or id says that its element is no main text."""
+    words = set(re.findall("[a-z]{2,}", name))
+    return bool(words & marks) and words <= DROPPED_WORDS | PAGE_WORDS | PLAIN_WORDS
 
 
 def text_between_surge_and_dive(lengths: list[int], window: int = 3, surge: int = 80) -> tuple[int, int]:

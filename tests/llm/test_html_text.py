@@ -22,6 +22,9 @@ SURROUND = ("<html><head><title>T</title><style>p > a</style><script>var a='</p>
     ("<div>" + "".join(f"<p>{c * 20}</p>" for c in "abc") + "".join(f"<p>{c * 25}</p>" for c in "def") + "</div>",
      " ".join([c * 20 for c in "abc"] + [c * 25 for c in "def"])),
     (f"<div><p>One.</p><p>Two.</p><p>Three.</p><p>Four.</p><p>{LONG}</p></div>", f"One. Two. Three. Four. {LONG}".strip()),
+    ("<article><h2 id='related-work'>Related work</h2><section id='social-effects'><p>a</p></section><div id='navigation-in-birds'>b</div>"
+     "<section id=comments>c</section><div class='share-buttons'>x</div><div class='ad ad-300x250'>y</div></article>", "Related work a b c"),
+    (f"<div><h2 id='related-work'>Related work</h2><section id='social-effects'><p>{LONG}</p></section></div>", f"Related work {LONG}".strip()),
     ("<article><p>cut off in the mid", "cut off in the mid"), ("<article>x" + "<p>w" * 20000, "x" + " w" * 20000),
 ])
 def test_main_text(html, text):
