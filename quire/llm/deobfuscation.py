@@ -29,6 +29,7 @@ SUBSTITUTED, DOUBLED, SPLIT, APART = -1.0, -1.5, -0.1, -1.0
 LETTERS, ORDER = 27, 4
 
 
+@lru_cache(10_000)
 def _letter(ch: str) -> int:
     base = {"ß": "s", "æ": "a", "ø": "o", "œ": "o"}.get(ch.lower()) or unicodedata.normalize("NFD", ch.lower())[:1]
     return ord(base) - 96 if "a" <= base <= "z" else 0
@@ -82,57 +83,77 @@ def character_model(counts: DataFrame) -> np.ndarray:
     return np.log(likely).astype(np.float32)
 
 
-def decode(noisy: str, model: np.ndarray) -> str:
+def decode(noisy: str, model: np.ndarray | list[list[float]]) -> str:
     """The most likely text behind a disguised one (Viterbi)."""
+    return _decoded(noisy, model)[1]
+
+
+def _decoded(noisy: str, model: np.ndarray | list[list[float]]) -> tuple[float, str]:
+    """The most likely text behind a disguised one, after its log-probability."""
     keep = LETTERS ** (ORDER - 2)
     states: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
     before, times = "", 0
     for ch in noisy.lower():
         before, times = ch, times + 1 if ch == before else 1
+        if times == 1 and len(states) == 1 and ch.isalpha():  # nothing to choose
+            (context, (score, path)), letter = *states.items(), _letter(ch)
+            states = {(context % keep) * LETTERS + letter if letter else 0: (score + model[context][letter], (path, ch))}
+            continue
         if ch.isalpha() or ch in STANDS_FOR:
             options = [(ch, 0.0)] if ch.isalpha() else [(c, SUBSTITUTED) for c in STANDS_FOR[ch]]
             if times > 1:
                 options.append(("", DOUBLED if times == 2 else 0.0))
         else:
             options = [("", SPLIT), (" ", APART)]
+        options = [(out, _letter(out) if out else 0, cost) for out, cost in options]
         reached: dict[int, tuple[float, tuple | None]] = {}
         for context, (score, path) in states.items():
-            for out, cost in options:
-                letter = _letter(out) if out else 0
-                total = score + cost + (float(model[context, letter]) if out else 0.0)
+            for out, letter, cost in options:
+                total = score + cost + (model[context][letter] if out else 0.0)
                 after = context if not out else 0 if not letter else (context % keep) * LETTERS + letter
                 if after not in reached or total > reached[after][0]:
                     reached[after] = (total, (path, out) if out else path)
         states = reached
-    _, path = max(((score + float(model[context, 0]), path) for context, (score, path) in states.items()), key=lambda x: x[0])
+    best, path = max(((score + model[context][0], path) for context, (score, path) in states.items()), key=lambda x: x[0])
     letters = []
     while path:
         path, ch = path
         letters.append(ch)
-    return "".join(reversed(letters))
+    return float(best), "".join(reversed(letters))
 
 
 #: Single letters or signs that separators hold apart.
 SPACED = re.compile(r"(?<![\w@$!|*+])[\w@$!|](?:[ ._*-][\w@$!|]){2,}(?!\w)")
-#: A sign or digit next to a letter, or a letter three times in a row.
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*+]+[^\W\d_]|^[0-9@$!|+]+[^\W\d_]|([^\W\d_])\1\1")
-_TRIPLE = re.compile(r"(.)\1\1")
+#: A sign or digit before a letter, or a letter three times in a row.
+DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*+]+[^\W\d_]|^[0-9@$!|*+]+[^\W\d_]|([^\W\d_])\1\1")
+#: What plain words have too: a sign or digit after a letter, a separator between letters, a letter twice in a row.
+PERHAPS_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|*+]|[^\W\d_][._-]+[^\W\d_]|([^\W\d_])\1")
+_DOUBLE = re.compile(r"(.)\1")
+_LONG_RUN = re.compile(r"(.)\1{3,}")
 WORD = re.compile(r"[^\W\d_]+")
-_EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum() and chr(i) not in "@$")
+_SIGNS = "@$!|*+"
+_EDGES = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum() and chr(i) not in _SIGNS)
 
 
 class Restorer:
     """Restores the words of texts under a character model."""
 
     def __init__(self, model: np.ndarray):
-        self.model = model
-        self.restore = lru_cache(50_000)(self._restore)
+        self.model = model.tolist()
+        self.restore = lru_cache(200_000)(self._restore)
 
     def _restore(self, token: str) -> tuple[str, ...]:
-        word = token.strip(_EDGES).rstrip("$@")
-        if len(word) <= 40 and DISGUISED.search(word):  # longer ones are keys, links and the like, not words
-            word = decode(word, self.model)
-        return tuple(WORD.findall(word))
+        word = token.strip(_EDGES)
+        bare = word.strip(_SIGNS + _EDGES)
+        plain = () if DISGUISED.search(bare) else WORD.findall(bare)
+        if plain and not DISGUISED.search(word) and not PERHAPS_DISGUISED.search(word):
+            return tuple(plain)
+        # Signs around a word and digits after it may be letters of it or not.
+        readings = {bare.rstrip("0123456789" + _SIGNS + _EDGES): APART, bare: APART, word: 0.0}
+        # A plain word counts as it stands, too.
+        found = [(score + cost, text) for (score, text), cost in  # more than three of a letter cost nothing to leave out
+                 ((_decoded(_LONG_RUN.sub(r"\1\1\1", r), self.model), cost) for r, cost in readings.items() if WORD.search(r))]
+        return (*plain, *(w for w in (WORD.findall(max(found)[1]) if found else ()) if w not in plain))
 
     def words(self, text: str | None) -> dict[str, int]:
         """How often each word, lower-cased and restored, is in the text."""
@@ -145,6 +166,6 @@ class Restorer:
             tokens[token] = tokens.get(token, 0) + 1
         words: dict[str, int] = {}
         for token, n in tokens.items():
-            for word in (token,) if token.isalpha() and not _TRIPLE.search(token) else self.restore(token):
+            for word in (token,) if token.isalpha() and not _DOUBLE.search(token) else self.restore(token):
                 words[word] = words.get(word, 0) + n
         return words

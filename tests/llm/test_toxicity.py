@@ -50,6 +50,14 @@ def test_disguised_words_are_restored(tables):
     assert set(Restorer(model).words("An 1d10t, a l o s e r! 5 apples.")) >= {"idiot", "loser", "apples"}
 
 
+@pytest.mark.parametrize("noisy, word", [
+    ("st" + "u" * 45 + "pid", "stupid"), ("mor0n" + "n" * 60, "moron"), ("idio7", "idiot"), ("idio+", "idiot"), ("!diot", "idiot"), ("st.up.id", "stupid"),
+    ("id-i-ot", "idiot"), ("iddiott", "idiot"), ("loser!!", "loser"), ("**loser**", "loser"), ("moron42", "moron")])
+def test_words_of_a_text_are_restored(tables, noisy, word):
+    # The disguised words are made up for the test.
+    assert Restorer(character_model(count_sequences(tables[0]))).words(f"({noisy})")[word] == 1
+
+
 def test_held_out_accuracy_and_odd_rows(tables):
     docs, labels = tables
     rows = toxicity.score_documents(docs, labels).join(labels.withColumnRenamed("doc_id", "id"), F.col("doc_id") == F.col("id"), "left").collect()
