@@ -178,7 +178,7 @@ def primary_archive_classifier_job(spark, data_dir):
     """Train the archive classifier on tagged papers outside the held-out
     split; predict the held-out papers (to measure accuracy) and the papers
     without categories (to tag them)."""
-    with_text = _records(spark, data_dir).filter("title is not null and abstract is not null")
+    with_text = _records(spark, data_dir).filter("title is not null or abstract is not null")
     return classify.classify_archives(with_text.fillna("", ["categories"]).select(*papers.normalized_columns()))
 
 
