@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (embedding_dedup, exact_dedup, html_text, mixing, ngram_join, packing, pii,
-                       secret_scan, token_counts, toxicity)
+                       quality, secret_scan, token_counts, toxicity)
 from quire.llm.spans import count_kind, spans_text
 from quire.sources.tables import read_table
 
@@ -69,3 +69,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate vectors of one label, at a cosine of at least 0.98."""
     return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of each document, learnt from the ``labels`` table."""
+    return quality.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
