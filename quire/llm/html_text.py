@@ -4,8 +4,9 @@ Markup is stripped into lines, one for each block of the page; where blocks clos
 and open between two texts, or something was left out, there are empty lines. The
 text lengths of a few neighbouring lines are summed; where these sums dive to
 nothing, a stretch of text ends, and where they surge, the stretch is main text.
-Lines of menus, adverts, forms and the like have no length. On a page that marks
-its article or main part, neither do the lines outside it, and an article is whole.
+Links of a menu have no length, so menus are dives, wherever they stand. Adverts,
+forms and the like are left out by their marks, as their texts can be as long as
+an article's. A page's mark for its article settles which short stretches belong to it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, roles and words in class names or ids of what surrounds an article.
-DROPPED_ELEMENTS = set("aside button canvas datalist dialog footer form head iframe math menu nav noscript object script "
+DROPPED_ELEMENTS = set("aside button canvas datalist dialog footer form head iframe math noscript object script "
                        "select style svg template textarea title".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 DROPPED_WORDS = set("ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie "
@@ -35,19 +36,23 @@ PLAIN_WORDS = set("area articles bar block body bottom box button buttons contai
 #: These surround a page, but may also hold the title or end of an article.
 PAGE_WORDS = set("banner footer header masthead".split())
 ARTICLE = {"article", "main"}
+MENUS = {"menu", "nav"}
+#: Neighbouring lines whose text is summed.
+WINDOW = 3
 
 
 HEADINGS = {"h1", "h2"}
 
 
 class _Lines(HTMLParser):
-    """Collects ``[text, part, heading?]`` for each line; the part is 2 inside an
-    article, 1 elsewhere in the main part and 0 outside. A dropped element leaves
+    """Collects ``[text, part, heading?, menu?]`` for each line; the part is 2 inside
+    an article, 1 elsewhere in the main part and 0 outside. A dropped element leaves
     as many empty lines as it has blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[list] = [["", 0, False]]
+        self.lines: list[list] = [["", 0, False, False]]
+        self.menus = self.menu_start = 0
         self.opened = {"article": 0, "main": 0}
         self.dropping: str | None = None
         self.depth = 0
@@ -57,7 +62,7 @@ class _Lines(HTMLParser):
         return sum(self.opened.values())
 
     def _new_line(self, tag: str = "") -> None:
-        self.lines.append(["", 2 if self.opened["article"] else min(self.opened["main"], 1), tag in HEADINGS])
+        self.lines.append(["", 2 if self.opened["article"] else min(self.opened["main"], 1), tag in HEADINGS, self.menus > 0])
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED_ELEMENTS or tag == "header" and not self.articles:
@@ -82,9 +87,19 @@ class _Lines(HTMLParser):
         else:
             if tag in ARTICLE:
                 self.opened[tag] += 1
+            if tag in MENUS:
+                self.menus += 1
+                if self.menus == 1:
+                    self.menu_start = len(self.lines)
             if tag not in INLINE:
                 self._new_line(tag)
 
+    def _end_menus(self) -> None:
+        self.menus = 0
+        if len(self.lines) - self.menu_start < WINDOW:  # too short to show as a dive
+            for line in self.lines[self.menu_start:]:
+                line[0] = ""
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             self.handle_starttag(tag, attrs)
@@ -101,6 +116,10 @@ class _Lines(HTMLParser):
                 self._new_line()
             if tag == closed:
                 return
+        if tag in MENUS and self.menus or tag in ARTICLE and self.opened[tag] and self.menus:
+            self.menus -= 1
+            if not self.menus or tag in ARTICLE:
+                self._end_menus()
         if tag in ARTICLE and self.opened[tag]:
             self.opened[tag] -= 1
             self._new_line()
@@ -122,43 +141,45 @@ def _marked(name: str, marks: set[str]) -> bool:
     return bool(words & marks) and words <= DROPPED_WORDS | PAGE_WORDS | PLAIN_WORDS
 
 
-def text_between_surge_and_dive(lengths: list[int], window: int = 3, surge: int = 80) -> tuple[int, int]:
-    """First line and end of the main text.
+def text_between_surge_and_dive(lengths: list[int], window: int = WINDOW, surge: int = 80,
+                                certain: list[bool] | None = None) -> list[tuple[int, int]]:
+    """First line and end of each stretch of the main text.
 
     A stretch of text ends where ``window`` lines have none. The main text goes
     from the first to the last stretch in which the text of ``window`` lines
-    reaches ``surge`` characters; the stretch with most text always counts.
+    reaches ``surge`` characters; the stretch with most text always counts, and so
+    does one with a ``certain`` line.
     """
-    stretches, begin = [], None
+    stretches, begin, end = [], None, 0
+    for i, length in enumerate(lengths):
+        if length:
+            if begin is None or i - end >= window:
+                begin = i
+                stretches.append([begin, i])
+            end = stretches[-1][1] = i + 1
     sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    for i, total in enumerate([*sums, 0]):
-        if begin is None and total:
-            begin = i
-        elif begin is not None and not total:
-            stretches.append((sum(lengths[begin:i]), begin, i))
-            begin = None
-    fullest = max(stretches, default=None)
-    main = [x for x in stretches if x == fullest or max(sums[x[1]:x[2]]) >= surge]
-    return (main[0][1], main[-1][2]) if main else (0, 0)
-
-
-def main_text(html: str | None, window: int = 3) -> str:
+    fullest = max(stretches, key=lambda x: (sum(lengths[x[0]:x[1]]), x[0]), default=None)
+    main = [i for i, (begin, end) in enumerate(stretches)
+            if stretches[i] is fullest or max(sums[begin:end]) >= surge or certain and any(certain[begin:end])]
+    return [tuple(x) for x in stretches[main[0]:main[-1] + 1]] if main else []
+
+
+def main_text(html: str | None, window: int = WINDOW) -> str:
     """The page's main text: its lines joined by one space, each with single
     spaces inside. Null, empty and textless pages give an empty text."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    lines = [(" ".join(text.split()), part, heading) for text, part, heading in parser.lines]
-    if any(text and part for text, part, _ in lines):
-        lines = [(text if part else "", part, heading) for text, part, heading in lines]
-    begin, end = text_between_surge_and_dive([len(text) for text, _, _ in lines], window)
-    article = [i for i, (text, part, _) in enumerate(lines) if text and part == 2]
-    if article:
-        begin, end = min(begin, article[0]), max(end, article[-1] + 1)
+    lines = [(" ".join(text.split()), part, heading, menu) for text, part, heading, menu in parser.lines]
+    if any(text and part and not menu for text, part, _, menu in lines):  # other text than menus is not the article's
+        lines = [(text if part or menu else "", part, heading, menu) for text, part, heading, menu in lines]
+    found = text_between_surge_and_dive([0 if menu else len(text) for text, _, _, menu in lines], window,
+                                        certain=[part == 2 and text != "" and not menu for text, part, _, menu in lines])
     # A title and short lines after it may stand apart before the text.
-    before = [i for i in range(begin) if lines[i][0]][-window:]
+    before = [i for i in range(found[0][0]) if lines[i][0] and not lines[i][3]][-window:] if found else []
     titles = [i for i in before if lines[i][2]]
-    return " ".join(text for text, _, _ in lines[min([begin, *titles]):end] if text)
+    kept = [i for i in before if titles and i >= titles[0]] + [i for begin, end in found for i in range(begin, end)]
+    return " ".join(lines[i][0] for i in kept if lines[i][0])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

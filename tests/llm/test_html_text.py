@@ -32,8 +32,8 @@ def test_main_text(html, text):
 
 
 def test_run_of_lines_with_most_text():
-    assert text_between_surge_and_dive([5, 0, 0, 0, 90, 3, 0, 70, 0, 0, 0, 9]) == (2, 8)
-    assert text_between_surge_and_dive([]) == (0, 0)
+    assert text_between_surge_and_dive([5, 0, 0, 0, 90, 3, 0, 70, 0, 0, 0, 9]) == [(4, 8)]
+    assert text_between_surge_and_dive([]) == []
 
 
 def test_table(spark):
