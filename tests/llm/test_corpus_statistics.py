@@ -49,6 +49,21 @@ def test_best_fit_takes_the_tightest_open_sequence():
     assert used == 3 and sequence.tolist() == [2, 1, 1, 2, 0, 2] and offset.tolist() == [0, 0, 7, 5, 0, 7]
 
 
+SPACES = [" " * 1_000_000, "\n" * 1_000_000, "a" + " \n\t" * 400_000 + "b", "x" + "\n" * 150_000 + "<|endoftext|>" + "\u3000 " * 60_000 + ".", " " * 1500 + "word" * 30_000 + " " * 999]
+
+
+def test_very_long_white_space(spark):
+    """Texts that were made up of little else; none may be cut short."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in SPACES]
+    docs = spark.createDataFrame(list(enumerate(SPACES)), "doc_id long, text string")
+    pieces = defaultdict(dict)
+    for r in packing.pack_documents(docs).collect():
+        pieces[r["doc_id"]][r["start"]] = np.frombuffer(r["ids"], "<u4").tolist()
+    assert [[t for _, p in sorted(pieces[i].items()) for t in p] for i in range(len(SPACES))] == [ids + [0] for ids in expected]
+    assert sorted(r["length"] for r in token_counts.token_lengths(docs).collect()) == sorted(map(len, expected))
+
+
 def test_length_histogram_equals_plain_sums(docs, ids):
     lengths = [len(x) for x in ids.values()]
     got = {r["length"]: tuple(r)[1:] for r in token_counts.length_histogram(token_counts.token_lengths(docs)).collect()}
@@ -62,9 +77,38 @@ def test_length_histogram_equals_plain_sums(docs, ids):
 def test_raking_reaches_every_marginal():
     totals = np.random.default_rng(1).uniform(1, 100, (3, 4, 2))
     targets = [np.array(x) / 10 for x in ([2, 3, 5], [1, 2, 3, 4], [9, 1])]
-    fitted = totals * mixing.rake(totals, targets)
+    fitted = mixing.rake(totals.ravel(), np.stack(np.unravel_index(range(24), totals.shape), 1), targets).reshape(totals.shape)
     for axis, target in enumerate(targets):
         assert fitted.sum(axis=tuple({0, 1, 2} - {axis})) == pytest.approx(target)
+    # The weights are a product of one factor for each value.
+    log = np.log(fitted / totals)
+    assert log - log[:1] - log[:, :1] - log[:, :, :1] + log[:1, :1] + log[:1, :, :1] + log[:, :1, :1] - log[:1, :1, :1] == pytest.approx(0, abs=1e-6)
+
+
+@pytest.mark.parametrize("cells", [200_000, 3])
+def test_weighted_shares_equal_plain_raking(spark, monkeypatch, cells):
+    """The default mix against iterative proportional fitting in plain Python."""
+    monkeypatch.setattr(mixing, "MOST_CELLS", cells)
+    kinds = [("a", "en", "one two"), ("a", "fr", "x = 1"), ("b", "en", "one two"), ("b", None, "me @ home"), ("c", "fr", "one two"), ("c", "en", "x = 1")]
+    rows = [(i, kinds[k][2], *kinds[k][:2]) for i, k in enumerate(np.random.default_rng(0).choice(6, 3000, p=[0.5, 0.05, 0.2, 0.05, 0.15, 0.05]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    rated = mixing.mixing_probabilities(docs, power=0.5).collect()
+
+    tokens = Counter()
+    for r in rated:
+        tokens[r["source"], r["lang"], r["topic"]] += r["tokens"]
+    least = min(tokens.values())
+    tempered = {c: n * (n / least) ** -0.5 for c, n in tokens.items()}
+    fitted = dict(tokens)
+    for _ in range(300):
+        for axis in range(3):
+            for value in {c[axis] for c in tokens}:
+                here = [c for c in tokens if c[axis] == value]
+                factor = sum(tempered[c] for c in here) / sum(fitted[c] for c in here)
+                fitted |= {c: fitted[c] * factor for c in here}
+    for r in rated:
+        cell = r["source"], r["lang"], r["topic"]
+        assert r["weight"] == pytest.approx(fitted[cell] / tokens[cell], rel=1e-4) and r["probability"] == min(1, r["weight"])
 
 
 def test_mixing_meets_targets_and_keeps_columns(spark):
