@@ -18,8 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Unicode white space at either end of a string.
-_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+#: Unicode white space at either end of a string. An inner run is tried once only,
+#: from its start, so that long ones take linear time.
+_EDGE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 #: A word: a maximal run of Unicode letters, Unicode numbers and underscore.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 #: A category tag: a maximal run of non-white-space characters.

@@ -69,6 +69,10 @@ def quarantine_report_job(spark, data_dir):
                  F.min("row_key").alias("example_id")))
 
 
+def feed_format_job(spark, data_dir):
+    return jsonl.format_profile(tables.read_feed(spark, data_dir))
+
+
 # --------------------------------------------------------------- run log
 
 def run_totals_job(spark, data_dir):

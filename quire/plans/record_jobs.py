@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire.functions import dates, text
-from quire.operators import classify, papers, quality
+from quire.operators import classify, papers, quality, related
 from quire.sources import tables
 
 #: Parameters of the example collection: computer-science papers first
@@ -192,6 +192,10 @@ def archive_classifier_accuracy_job(spark, data_dir, cutoff=dt.datetime(2024, 1,
         F.when(tag != "", text.archive(tag)).alias("archive")), cutoff)
 
 
+def related_papers_job(spark, data_dir, k: int = 10):
+    return related.related_papers(tables.spread(tables.read_table(spark, data_dir, "topic_papers")), k=k)
+
+
 def enrich_papers_job(spark, data_dir, as_of=None):
     return papers.enrich_records(_records(spark, data_dir), as_of)
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from quire import schemas
 from quire import session as qs
-from quire.operators import analytics, identities, papers, quality, search, store
+from quire.functions import text
+from quire.operators import analytics, identities, papers, phrases, quality, search, store, trends
 from quire.sources import fs, tables
 
 #: Example search text, the most frequent request in the search log.
@@ -178,6 +179,20 @@ def author_identities_job(spark, data_dir):
         store.latest_papers(tables.read_records(spark, data_dir), "authors_parsed"))
 
 
+def latest_clean_texts(spark, data_dir):
+    """Title and abstract of each stored paper, cleaned but not cut."""
+    kept = store.latest_papers(tables.read_records(spark, data_dir), "title", "abstract")
+    return kept.select("arxiv_id", *(text.clean_text(c).alias(c) for c in ("title", "abstract")))
+
+
+def key_phrases_job(spark, data_dir, min_papers: int = 3):
+    return phrases.key_phrases(latest_clean_texts(spark, data_dir), min_papers)
+
+
+def trend_breaks_job(spark, data_dir):
+    return trends.trend_breaks(read_store(spark, data_dir))
+
+
 def upsert_papers_job(spark, data_dir, as_of=None):
     """Upsert of the later half of the snapshot onto a store of the earlier
     half (split at the median position); equals loading the whole snapshot."""

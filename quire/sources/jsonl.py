@@ -11,6 +11,9 @@ JSON null gives a variant null.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +45,9 @@ TRACKED_KEYS = sorted(RAW_KEYS)
 #: Reasons a line is not a usable paper, in the order they are tested.
 MALFORMED_REASONS = ["not_json", "not_object", "null_title", "null_abstract", "null_categories"]
 
+#: Names of JSON types by the Python type of a parsed value.
+JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+
 _STRING_KEYS = ["id", "submitter", "title", "comments", "journal-ref", "doi",
                 "categories", "abstract", "update_date"]
 
@@ -69,6 +75,14 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return lines.withColumn("_v", v).withColumn("_kind", F.schema_of_variant(F.col("_v")))
 
 
+def _computed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a step that later filters can't pass.
+
+    Otherwise a filter on anything taken from a parsed line moves below the parse
+    and repeats it."""
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def malformed_reason(v: Column) -> Column:
     """The first reason a parsed line is not a usable paper, or null."""
     kind = F.schema_of_variant(v)
@@ -169,9 +183,8 @@ def read_record_files(spark: SparkSession, path: str) -> DataFrame:
 
 def skip_malformed(lines: DataFrame, key_col: str = "line_id", value_col: str = "value") -> DataFrame:
     """Every line with ``kept`` and the first reason it is unusable."""
-    v = text.parse_json(F.col(value_col))
-    reason = malformed_reason(v)
-    return lines.select(F.col(key_col), reason.alias("reason")).select(
+    parsed = _computed_once(lines.select(F.col(key_col), text.parse_json(F.col(value_col)).alias("_v")))
+    return parsed.select(F.col(key_col), malformed_reason(F.col("_v")).alias("reason")).select(
         key_col, F.col("reason").isNull().alias("kept"), "reason")
 
 
@@ -188,7 +201,7 @@ def feed_records(lines: DataFrame, key_col: str = "line_id", value_col: str = "v
     """
     extra = [F.col(c) for c in (keep or [])]
     v = text.parse_json(F.col(value_col))
-    base = lines.select(F.col(key_col), *extra, v.alias("_v"))
+    base = _computed_once(lines.select(F.col(key_col), *extra, v.alias("_v")))
     vv = F.col("_v")
     reason = malformed_reason(vv)
 
@@ -231,3 +244,66 @@ def feed_records(lines: DataFrame, key_col: str = "line_id", value_col: str = "v
 def corpus_count(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Number of lines that are one strict JSON value of any type."""
     return lines.agg(F.count(text.parse_json(F.col(value_col))).cast("long").alias("total_papers"))
+
+
+def file_stats(spark: SparkSession, path: str, size: int = 10) -> DataFrame:
+    """The statistics report of the JSON Lines files under a folder: ``rank,
+    archive, tag_count, total_papers, file_size_mb``.
+
+    Counts each line that is one strict JSON value, and the archives of all tags of
+    objects with a text under ``categories``. One row per archive of the ``size``
+    most frequent, ties to the one seen first, by file name, line and tag; a single
+    row without an archive when there are no tags. A missing folder gives no rows.
+
+    The files are read once. Each task sends one row per archive, and lines need no
+    numbers, since their place in the file follows from where they were read.
+    """
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], "rank int, archive string, tag_count bigint, total_papers bigint, file_size_mb double")
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("place"),
+        text.parse_json(F.col("value")).alias("_v"))
+    lines = _computed_once(lines).filter(F.col("_v").isNotNull())
+    tags = text.split_categories(F.coalesce(_string(F.col("_v"), "categories"), F.lit("")))
+    # A null beside the archives stands for the line itself.
+    archives = F.concat(F.array(F.lit(None).cast("string")), F.transform(tags, text.archive))
+    counts = materialize(lines.select("place", F.posexplode(archives).alias("pos", "archive")).groupBy("archive").agg(
+        F.count(F.lit(1)).alias("tag_count"), F.min(F.struct("place", "pos")).alias("first")), "archive-counts")
+    order = [F.desc("tag_count"), F.asc("first")]
+    top = counts.filter("archive is not null").orderBy(*order).limit(size).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    total = counts.filter("archive is null").agg(F.coalesce(F.sum("tag_count"), F.lit(0)).alias("total_papers"))
+    size_mb = sum(length for _, length, _ in fs.file_versions(spark, path)) / (1024 * 1024)
+    return total.join(F.broadcast(top), how="left", on=F.lit(True)).select(
+        "rank", "archive", "tag_count", "total_papers", F.lit(float(size_mb)).alias("file_size_mb"))
+
+
+def format_profile(lines: DataFrame) -> DataFrame:
+    """``path, type, lines, first_delivery, last_delivery, example_id``: every key
+    path of the delivered objects with the types of its values and since when.
+
+    ``lines`` has ``line_id``, ``delivery`` and ``value``; those that hold no strict
+    JSON object don't count. Each line gives its distinct paths and types, and each
+    task one row for each of them.
+    """
+    parsed = _computed_once(lines.select("line_id", "delivery", "value", text.parse_json(F.col("value")).alias("_v")))
+    objects = parsed.filter(F.schema_of_variant("_v").startswith("OBJECT"))
+
+    @F.pandas_udf("array<struct<path: string, type: string>>")
+    def shapes(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: [{"path": p, "type": t} for p, t in sorted(_shapes(json.loads(v)))])
+
+    found = objects.select("line_id", "delivery", F.explode(shapes("value")).alias("s"))
+    return found.groupBy("s.path", "s.type").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("delivery").alias("first_delivery"), F.max("delivery").alias("last_delivery"), F.min("line_id").alias("example_id"))
+
+
+def _shapes(record: dict) -> set[tuple[str, str]]:
+    """Paths and types of all values inside a JSON object."""
+    found, waiting = set(), [("", record)]
+    while waiting:
+        path, value = waiting.pop()
+        inner = ([(f"{path}.{key}" if path else key, v) for key, v in value.items()] if isinstance(value, dict)
+                 else [(f"{path}[]", v) for v in value] if isinstance(value, list) else [])
+        found |= {(p, JSON_TYPES[type(v)]) for p, v in inner}
+        waiting += inner
+    return found

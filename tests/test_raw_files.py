@@ -56,3 +56,19 @@ def test_newest_file_wins_in_the_stream(spark, tmp_path):
     ingest.run_available(feed_ingest.jsonl_stream(spark, str(feed)))
     assert [r.title for r in ingest.final_store().collect()] == ["newest"]
     assert {r.arxiv_id for r in ingest.postings().collect()} == {"p1"}
+
+
+def test_statistics_of_files(spark, tmp_path):
+    files = {"a/2.jsonl": b'{"categories": "x.A y"}\r\n{"categories": "q.B q.C x"} \r{bad\n42\n', "a/10.jsonl": b'{"categories": " z  y.Q\\tx.B"}\n\n{"categories": 5}\n{"id": "1"}',
+             "b.jsonl": b'{"categories": "x"} {}\n{"categories": ""}\n'}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    size = sum(map(len, files.values())) / 1024 / 1024
+    # a/10.jsonl comes before a/2.jsonl, so y is met before q.
+    expected = [(1, "x", 3, 7, size), (2, "y", 2, 7, size), (3, "q", 2, 7, size), (4, "z", 1, 7, size)]
+    assert sorted(map(tuple, jsonl.file_stats(spark, str(tmp_path)).collect())) == expected
+    assert jsonl.file_stats(spark, f"{tmp_path}/none").count() == 0
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "x.jsonl").write_text("1\n")
+    assert [tuple(r)[:4] for r in jsonl.file_stats(spark, f"{tmp_path}/empty").collect()] == [(None, None, None, 1)]
