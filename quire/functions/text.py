@@ -151,7 +151,7 @@ def parse_json(value: Column) -> Column:
     mark = F.xxhash64(value)
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
     whole = (F.try_variant_get(pair, "$[1]", "bigint") == mark) & F.variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_parse_json(value))
+    return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def _json_string_array(s: Column) -> Column:
