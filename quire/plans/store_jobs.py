@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire import session as qs
 from quire.functions import text
-from quire.operators import analytics, identities, papers, phrases, quality, search, store, trends
+from quire.operators import activity, analytics, identities, influence, papers, phrases, quality, search, store, trends
 from quire.sources import fs, tables
 
 #: Example search text, the most frequent request in the search log.
@@ -179,6 +179,18 @@ def author_identities_job(spark, data_dir):
         store.latest_papers(tables.read_records(spark, data_dir), "authors_parsed"))
 
 
+def author_influence_job(spark, data_dir, damping: float = 0.85):
+    people = tables.materialize(author_identities_job(spark, data_dir), "author-identities")
+    return influence.author_influence(people, damping)
+
+
+def active_authors_job(spark, data_dir, months: int = 12):
+    """Active authors over every span of ``months`` months, from one written
+    summary per archive and month."""
+    summaries = activity.monthly_authors(read_store(spark, data_dir))
+    return activity.active_authors(tables.materialize(summaries, "monthly-authors"), months)
+
+
 def latest_clean_texts(spark, data_dir):
     """Title and abstract of each stored paper, cleaned but not cut."""
     kept = store.latest_papers(tables.read_records(spark, data_dir), "title", "abstract")
