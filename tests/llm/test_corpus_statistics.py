@@ -168,6 +168,29 @@ def test_texts_with_one_digest_stay_apart(docs):
     assert got == [r[:4] for r in expected_groups(TEXTS)]
 
 
+@pytest.mark.parametrize("digits", [1, 64])
+def test_later_deliveries_meet_earlier_ones(spark, tmp_path, digits):
+    def digest(text):
+        return F.substring(exact_dedup.sha256(text), 1, digits)
+
+    # The first delivery has the greatest ids: what came first stays nevertheless.
+    deliveries = [[(100 + i, t) for i, t in enumerate(["a", "b  b", None, "c", "c"])],
+                  [(50 + i, t) for i, t in enumerate(["b b", "d", "", "d", *map(str, range(30))])],
+                  [(i, t) for i, t in enumerate(["a", "c", "new", "d", "7", "7"])]]
+    staying = {}
+    for n, rows in enumerate(deliveries):
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        for i, t in rows:
+            staying.setdefault(re.sub(r"\s+", " ", t or ""), i)
+        expected = {i: staying[re.sub(r"\s+", " ", t or "")] for i, t in rows}
+        for _ in range(2 if n == 1 else 1):  # a repeated delivery changes nothing
+            got = exact_dedup.deduplicate(table, digest, str(tmp_path), n).collect()
+            assert {r.doc_id: r.keep_id for r in got} == expected and len(got) == len(rows)
+            assert all(r.kept == (r.doc_id == r.keep_id) for r in got)
+    if digits == 64:
+        assert {r.doc_id: r.group_size for r in got} == {0: 2, 1: 3, 2: 1, 3: 3, 4: 3, 5: 3}
+
+
 def test_no_documents_to_compare(docs):
     assert exact_dedup.deduplicate(docs.limit(0)).count() == 0
     assert packing.pack_documents(docs.limit(0)).count() == 0
