@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -77,3 +78,19 @@ def test_collection_run(spark, tmp_out):
     assert [r.success for r in log] == [True, True]
     empty = collection_run.run_collection(spark, recs, tmp_out, "no-such-tag", None, None, 10)
     assert empty.rows is None and len(collection_run.read_run_log(spark, tmp_out).collect()) == 2
+
+
+@pytest.mark.parametrize("content, expected", [
+    ('[{"src_order": 1, "title": " é\\n x", "journal-ref": "J", "authors": []},\n {"src_order": 2, "title": null}]', [(1, " é\n x", "J", []), (2, None, None, None)]),
+    ("\n [ ]", []), ('{"src_order": 1}', None), ('[{"src_order": 1}', None), ('{"src_order": 1}\n{"src_order": 2}', None)])
+def test_json_array_files(spark, tmp_path, content, expected):
+    (tmp_path / "papers.json").write_text(content, encoding="utf-8")
+
+    def read():
+        return [tuple(r) for r in exports.read_json_array(spark, str(tmp_path)).select("src_order", "title", "journal_ref", "authors").collect()]
+
+    if expected is None:
+        with pytest.raises(Exception, match="JSON array"):
+            read()
+    else:
+        assert read() == expected
