@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quire import schemas
 from quire import session as qs
 from quire.functions import text
-from quire.operators import activity, analytics, identities, influence, papers, phrases, quality, search, store, trends
+from quire.operators import activity, analytics, identities, influence, papers, phrases, quality, search, semantic, store, trends
 from quire.sources import fs, tables
 
 #: Example search text, the most frequent request in the search log.
@@ -247,6 +247,11 @@ def batch_search_job(spark, data_dir):
     return search.batch_search(postings, stats, tables.read_search_requests(spark, data_dir))
 
 
+def semantic_search_job(spark, data_dir, dimensions: int = 64):
+    """Answer the search log by meaning instead of by shared words."""
+    return semantic.semantic_search(latest_clean_texts(spark, data_dir), tables.read_search_requests(spark, data_dir), dimensions=dimensions)
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 #: The store as a CTE: valid records (usable and accepted by enrichment),
