@@ -25,7 +25,7 @@ from quire.sources.tables import materialize
 PLACES = 1 << 16
 #: Places whose sums travel together while the directions are fitted.
 PIECE = 1 << 10
-#: Similarities that one task holds at a time.
+#: Results that one task keeps at a time for all queries together.
 CELLS = 4_000_000
 
 
@@ -109,14 +109,24 @@ def _blocks(sizes: np.ndarray) -> Iterator[slice]:
         start = stop
 
 
+def _largest(near: np.ndarray, names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` largest of each row of ``near``, with their names."""
+    if near.shape[1] <= size:
+        return near, names
+    kept = np.argpartition(-near, size - 1, axis=1)[:, :size]
+    return np.take_along_axis(near, kept, 1), np.take_along_axis(names, kept, 1)
+
+
 def nearest(papers: DataFrame, queries: DataFrame, group: int = 20_000) -> DataFrame:
     """``qkey, arxiv_id, similarity``: for each query the ``k`` papers at the smallest
     angle within each partition of ``papers``, so that the best of all are among them.
 
     Every query meets every paper, in blocks; ``papers`` is read once for about
-    ``group`` queries, whose vectors are sent to all tasks.
+    ``group`` queries, whose vectors are sent to all tasks. Groups are smaller if
+    their queries ask for very many papers, since a task keeps its best for each.
     """
-    groups = -(-queries.count() // group)
+    asked_for = queries.agg(F.count("qkey").alias("queries"), F.coalesce(F.sum("k"), F.lit(0)).alias("papers")).first()
+    groups = max(-(-asked_for.queries // group), -(-asked_for.papers // CELLS))
     found = papers.sparkSession.createDataFrame([], "qkey string, arxiv_id string, similarity double")
     for g in range(groups):
         asked = queries.filter(F.pmod(F.xxhash64("qkey"), F.lit(groups)) == g).orderBy(F.desc("k"), "qkey").toPandas()
@@ -137,12 +147,10 @@ def _nearest_of(papers: DataFrame, asked: pd.DataFrame) -> DataFrame:
                 continue
             ids, at = batch["arxiv_id"].to_numpy(), np.stack(batch["at"])
             for i, b in enumerate(blocks):
-                near = np.hstack([best[i][0], vectors[b] @ at.T])
-                names = np.hstack([best[i][1], np.broadcast_to(ids, (len(near), len(ids)))])
-                if near.shape[1] > sizes[b.start]:
-                    kept = np.argpartition(-near, sizes[b.start] - 1, axis=1)[:, :sizes[b.start]]
-                    near, names = np.take_along_axis(near, kept, 1), np.take_along_axis(names, kept, 1)
-                best[i] = near, names
+                size = int(sizes[b.start])
+                near = vectors[b] @ at.T
+                near, names = _largest(near, np.broadcast_to(ids, near.shape), size)
+                best[i] = _largest(np.hstack([best[i][0], near]), np.hstack([best[i][1], names]), size)
         for b, (near, names) in zip(blocks, best):
             yield pd.DataFrame({"qkey": np.repeat(keys[b], near.shape[1]), "arxiv_id": names.ravel(), "similarity": near.ravel().astype(float)})
 
@@ -164,7 +172,8 @@ def semantic_search(papers: DataFrame, requests: DataFrame, default_size: int =
     if space is None:
         return asked.limit(0).selectExpr("request_id", "1 as rank", "qkey as arxiv_id", "0D as similarity")
     placed = materialize(space.place(papers, text.keyword_tokens("title", "abstract")).select("arxiv_id", "at"), "paper-meanings")
-    distinct = asked.groupBy("qkey").agg(F.max("k").alias("k"), F.first("query").alias("query"))
+    most = F.least(F.max("k"), F.lit(placed.count()))
+    distinct = asked.groupBy("qkey").agg(most.alias("k"), F.first("query").alias("query"))
     queries = materialize(space.place(distinct, text.keyword_tokens(F.lit(None).cast("string"), "query")), "query-meanings")
     near = nearest(placed, queries).withColumn("similarity", F.round("similarity", 6))
     order = Window.partitionBy("qkey").orderBy(F.desc("similarity"), "arxiv_id")

@@ -22,7 +22,7 @@ def test_other_words_for_the_same_thing(spark):
     birds = [f"{name} {company}" for name in ("bird", "finch") for company in ("wing nest", "nest song", "wing song", "feather nest", "wing feather")]
     rows = [(f"{kind}{i}", t, None) for kind, texts in (("c", cars), ("b", birds)) for i, t in enumerate(texts)] + [("x", None, None), ("y", "", "the")]
     papers = spark.createDataFrame(rows, "arxiv_id string, title string, abstract string")
-    requests = spark.createDataFrame([(1, "automobile", None), (2, " AUTOMOBILE ", 3), (3, "finch", 100), (4, "unheard", 5), (5, "", 5), (6, None, 5), (7, "bird", 0)], REQUESTS)
+    requests = spark.createDataFrame([(1, "automobile", None), (2, " AUTOMOBILE ", 3), (3, "finch", 2_000_000_000), (4, "unheard", 5), (5, "", 5), (6, None, 5), (7, "bird", 0)], REQUESTS)
     found = defaultdict(list)
     for r in semantic.semantic_search(papers, requests, dimensions=2).orderBy("request_id", "rank").collect():
         found[r.request_id].append(r.arxiv_id)
