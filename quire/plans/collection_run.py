@@ -116,7 +116,7 @@ def run_collection(spark: SparkSession, records: DataFrame | str, root: str, cat
         merged = store.upsert(old, rows)
         merged.repartition("arxiv_id").write.mode("overwrite").parquet(f"{version}/store")
         new_store = spark.read.parquet(f"{version}/store")
-        search.write_postings(search.build_postings(new_store), f"{version}/postings")
+        search.write_postings(new_store, f"{version}/postings")
 
         result.facets = {
             "indexed_count": store.store_summary(new_store).first()["total_papers"],

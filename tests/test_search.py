@@ -4,6 +4,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quire.operators import search
@@ -100,3 +101,10 @@ def test_batch_search_matches_single(spark):
         size = 10 if req["size"] is None else req["size"]
         single = search.search(spark, postings, stats, store, req["query"], max(size, 0)).collect()
         assert sorted(batch.get(req["request_id"], [])) == sorted((r.rank, r.arxiv_id) for r in single)
+
+
+def test_postings_are_written_where_their_papers_are(spark):
+    """No posting is shuffled: those of one paper and field lie in one file, by term."""
+    path = store_jobs.store_tables(spark, data_dir("sf0.01")).postings
+    places = spark.read.parquet(path).groupBy("field", "arxiv_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert places.agg(F.max("files")).first()[0] == 1
