@@ -108,3 +108,21 @@ def test_postings_are_written_where_their_papers_are(spark):
     path = store_jobs.store_tables(spark, data_dir("sf0.01")).postings
     places = spark.read.parquet(path).groupBy("field", "arxiv_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
     assert places.agg(F.max("files")).first()[0] == 1
+
+
+def test_batch_search_passes_on_only_the_best(spark):
+    # Every paper has the common word, so each query fits all of them.
+    store = _store(spark, [(f"p{i:03}", "common " * (i % 7) + f"w{i % 5}", f"common w{i % 11}") for i in range(400)])
+    postings, stats = search.build_postings(store).cache(), search.field_statistics(store).cache()
+    requests = spark.createDataFrame([(i, f"Common w{i} w{i}", 3) for i in range(12)] + [(12, "COMMON", 1000), (13, "", 3), (14, None, 3), (15, "w1", 0)],
+                                     "request_id long, query string, size int")
+    found = search.batch_search(postings, stats, requests, queries_per_pass=5, papers_per_task=50)
+    ks = requests.filter("size > 0").select(search.query_key(F.col("query")).alias("qkey"), F.col("size").alias("k"))
+    scores = search.score_papers(postings, stats, search.text_query_terms(requests))
+    single = search.top_k_per_query(scores, ks).join(requests.select("request_id", search.query_key(F.col("query")).alias("qkey")), "qkey")
+    expected = {(r.request_id, r["rank"]): (r.arxiv_id, pytest.approx(r.score)) for r in single.collect()}
+    assert {(r.request_id, r["rank"]): (r.arxiv_id, r.score) for r in found.collect()} == expected
+    assert len(expected) == 12 * 3 + 400
+
+    # Papers are cut to the best of their group before they are ranked.
+    assert "FlatMapGroupsInPandas" in found._jdf.queryExecution().optimizedPlan().toString()
