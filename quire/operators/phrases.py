@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text
+from quire.operators.sizing import deal_out
 from quire.sources.tables import materialize
 
 
-def key_phrases(papers: DataFrame, min_papers: int = 3, least_score: float = 10.83) -> DataFrame:
+def key_phrases(papers: DataFrame, min_papers: int = 3, least_score: float = 10.83, papers_per_task: int = 5_000) -> DataFrame:
     """``phrase, occurrences, papers, score`` of significant pairs of words.
 
     ``papers`` has one row per ``arxiv_id`` with cleaned ``title`` and ``abstract``.
@@ -21,7 +22,8 @@ def key_phrases(papers: DataFrame, min_papers: int = 3, least_score: float = 10.
     a stop word or a single character are left out, but count in all totals.
 
     Pairs are counted within papers first, so the most common pair sends one row
-    for each task and not one for each occurrence.
+    for each task and not one for each occurrence. A task counts the pairs of about
+    ``papers_per_task`` papers, so that they fit in its memory.
     """
     letter = text.WORD_PATTERN.removesuffix("+")
     # A word looks ahead at its neighbour, so it can be the second of a pair, too.
@@ -31,7 +33,8 @@ def key_phrases(papers: DataFrame, min_papers: int = 3, least_score: float = 10.
         low = F.lower(F.coalesce(column, F.lit("")))
         return F.arrays_zip(F.regexp_extract_all(low, F.lit(pattern), 1).alias("a"), F.regexp_extract_all(low, F.lit(pattern), 2).alias("b"))
 
-    met = papers.select("arxiv_id", F.explode(F.concat(pairs("title"), pairs("abstract"))).alias("pair")).select("arxiv_id", "pair.a", "pair.b")
+    dealt = deal_out(materialize(papers.select("arxiv_id", "title", "abstract"), "phrase-texts"), "arxiv_id", papers_per_task)
+    met = dealt.select("arxiv_id", F.explode(F.concat(pairs("title"), pairs("abstract"))).alias("pair")).select("arxiv_id", "pair.a", "pair.b")
     counts = materialize(met.groupBy("arxiv_id", "a", "b").agg(F.count(F.lit(1)).alias("n")).groupBy("a", "b").agg(
         F.sum("n").alias("k"), F.count(F.lit(1)).alias("papers")), "word-pairs")
     first = counts.groupBy("a").agg(F.sum("k").alias("r"))
