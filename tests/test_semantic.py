@@ -82,3 +82,12 @@ def test_search_log(spark, folder):
     for r in store_jobs.semantic_search_job(spark, data_dir(folder)).collect():
         ranks[r.request_id].append(r["rank"])
     assert ranks and all(sorted(x) == list(range(1, len(x) + 1)) and len(x) <= sizes[i] for i, x in ranks.items())
+
+
+def test_later_papers_replace_only_farther_ones():
+    near, names = np.random.default_rng(3).random((6, 40)), np.array([f"p{i}" for i in range(40)], object)
+    least = np.array([0, 0.5, 0.9, 2, 0.7, 0.99])
+    found, found_names = semantic._nearer(near, names, least)
+    for row, kept, kept_names, limit in zip(near, found, found_names, least):
+        assert {n: x for x, n in zip(kept, kept_names) if n} == {n: x for x, n in zip(row, names) if x > limit}
+    assert semantic._nearer(near, names, np.full(6, 2.0))[0].shape == (6, 0)
