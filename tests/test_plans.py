@@ -3,7 +3,7 @@
 reach the Parquet scan."""
 
 from conftest import data_dir
-from quire.operators import papers
+from quire.operators import papers, search
 from quire.sources import tables
 
 
@@ -30,3 +30,10 @@ def test_collect_pushes_filters(spark):
 def test_spread_only_small_inputs(spark):
     recs = tables.read_records(spark, data_dir("sf0.01"))
     assert recs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_terms_are_counted_inside_their_papers(spark):
+    stored = spark.createDataFrame([], "arxiv_id string, title string, abstract string, authors array<string>, "
+                                       "primary_category string, keywords array<string>, year int")
+    plan = _plan(search.build_postings(stored.repartition("arxiv_id")))
+    assert "Aggregate" not in plan
