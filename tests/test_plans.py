@@ -3,7 +3,7 @@
 reach the Parquet scan."""
 
 from conftest import data_dir
-from quire.operators import papers, search
+from quire.operators import papers, search, store
 from quire.sources import tables
 
 
@@ -37,3 +37,9 @@ def test_terms_are_counted_inside_their_papers(spark):
                                        "primary_category string, keywords array<string>, year int")
     plan = _plan(search.build_postings(stored.repartition("arxiv_id")))
     assert "Aggregate" not in plan
+
+
+def test_only_records_of_repeated_ids_are_sorted(spark):
+    recs = spark.read.parquet(f"{data_dir('sf0.001')}/paper_records.parquet")
+    once, repeated = store.latest_papers(recs)._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")
+    assert "LeftAnti" in once and "LeftSemi" in repeated

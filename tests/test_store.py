@@ -125,3 +125,11 @@ def test_approximations(spark):
         ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
         target = math.ceil(p * n)
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_last_of_repeated_keys_equals_last_per_key(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("b", 2, "z"), (None, 4, "u"), (None, 5, None), ("c", 6, None)],
+                                 "arxiv_id string, src_order long, title string")
+    expected = sorted(map(str, store.last_per_key(rows).collect()))
+    for key_limit in (0, 100):
+        assert sorted(map(str, store.last_of_repeated(rows, key_limit=key_limit).collect())) == expected
