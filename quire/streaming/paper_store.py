@@ -21,6 +21,8 @@ from quire.operators.store import last_per_key
 from quire.sources import fs
 
 BROADCAST_KEYS = 1_000_000
+#: Whole papers are sorted by year to be written, so a task gets about so many.
+PAPERS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -96,16 +98,16 @@ class PaperStore:
     def create(self, rows: DataFrame) -> DataFrame:
         """Write the papers of version 0, which ``commit`` completes."""
         rows.limit(0).withColumn("version", F.lit(0)).coalesce(1).write.mode("overwrite").parquet(self.folder(0, "changed"))
-        return self._write_papers(0, rows)
+        return self._write_papers(0, rows, rows.count())
 
     def change(self, version: int, rows: DataFrame) -> DataFrame:
         """Write new and changed papers of a version, which ``commit`` completes."""
         rows.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(self.folder(version, "changed"))
         return self.changes([version]).drop("version")
 
-    def _write_papers(self, version: int, rows: DataFrame) -> DataFrame:
+    def _write_papers(self, version: int, rows: DataFrame, papers: int) -> DataFrame:
         # The id is part of the range key, so a large year is split across tasks.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-papers // PAPERS_PER_TASK))
         (rows.withColumn("id_year", id_year()).repartitionByRange(tasks, "id_year", "arxiv_id")
          .write.mode("overwrite").partitionBy("id_year").parquet(self.folder(version, "papers")))
         return self._papers(version, rows)
@@ -128,7 +130,8 @@ class PaperStore:
                 years[name] = replace(year, changes=year.changes + n)
             due = {name: y for name, y in years.items() if y.changes > self.rewrite_share * y.papers}
             if due:
-                rows = self._write_papers(version, self._merged(due, [*self.versions(), version]))
+                most = sum(y.papers + y.changes for y in due.values())
+                rows = self._write_papers(version, self._merged(due, [*self.versions(), version]), most)
                 years |= {name: Year(version, n, 0) for name, n in self._count(rows).items()}
         table = [(name, y.written, y.papers, y.changes) for name, y in years.items()]
         (self.spark.createDataFrame(table, "id_year string, written int, papers long, changes long")

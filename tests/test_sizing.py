@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from quire.operators import search, sizing
+from quire.streaming import paper_store
 
 
 def _largest_task(df):
@@ -23,3 +24,10 @@ def test_postings_of_a_task_are_of_few_papers(spark, tmp_out):
     titles = search.read_postings(spark, tmp_out).filter("field = 'title'")
     assert titles.groupBy("term", "tf", "dl").count().orderBy("term").collect() == [("a", 2, 3, 60_000), ("b", 1, 3, 60_000)]
     assert titles.groupBy(F.input_file_name()).agg(F.count_distinct("arxiv_id").alias("n")).agg(F.max("n")).first()[0] < 6_000
+
+
+def test_store_versions_are_written_by_tasks_of_few_papers(spark, tmp_out):
+    papers = spark.range(120_000).select(F.format_string("2401.%06d", "id").alias("arxiv_id")).coalesce(1)
+    written = paper_store.PaperStore(spark, tmp_out).create(papers)
+    assert written.count() == 120_000
+    assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 13_000
